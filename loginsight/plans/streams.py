@@ -155,3 +155,25 @@ def idp_registry_stream_job(spark, tables_dir):
     sink = BatchAppendSink(f"{work}/issuers")
     run_stream(sc.new_idps(wide), sink, f"{work}/checkpoint")
     return sink.read(spark, "issuer string, prefix string")
+
+
+def stream_restart_job(spark, tables_dir):
+    """Closed 15-minute counts with the stream stopped twice and resumed from its checkpoint.
+
+    The first run stops after a committed micro-batch, the second is stopped
+    while a micro-batch runs, the third drains the topic.
+    """
+    from loginsight.streaming.restart import ResumableStream
+
+    work = new_work_dir(spark, "stream-restart")
+    sink = BatchAppendSink(f"{work}/counts")
+
+    def build():
+        tx = decode_transactions(topic_stream(spark, tables_dir), columns=("tenant", "event_time"))
+        return sc.closed_bucket_counts(tx)
+
+    stream = ResumableStream(build, sink, f"{work}/checkpoint")
+    stream.run_one_batch()
+    stream.stop_mid_batch()
+    stream.finish()
+    return sink.read(spark, COUNTS_SCHEMA)
