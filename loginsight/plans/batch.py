@@ -288,3 +288,135 @@ def publish_events_job(spark, tables_dir):
     work = new_work_dir(spark, "publish-events")
     topic.write_topic(feeds.encode_events(feed_merge_job(spark, tables_dir)), f"{work}/transactions")
     return spark.read.parquet(f"{work}/transactions")
+
+
+# Reference SQL ------------------------------------------------------------------
+#
+# DuckDB statements over the same tables, registered as views under their
+# names. They state independently what the jobs above return, and the tests
+# compare each job with its statement.
+
+# The ten typed login columns of every topic message, as decode_transactions
+# gives them: a value that is not one JSON object decodes to NULLs, integer
+# fields need JSON integers, string fields keep JSON text, and Date accepts
+# ISO-8601 date-times whose zone is Z, +HHMM or +HH:MM (none means UTC).
+DECODED_MESSAGES_SQL = """
+WITH raw AS (
+    SELECT "partition", "offset", try(decode(value)) AS v FROM login_messages
+), obj AS (
+    SELECT "partition", "offset",
+           CASE WHEN json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS j
+    FROM raw
+), fields AS (
+    SELECT "partition", "offset", j,
+           CASE WHEN json_type(j -> '$.Date') = 'VARCHAR' THEN j ->> '$.Date' END AS date_text
+    FROM obj
+)
+SELECT "partition", "offset",
+       CASE WHEN json_type(j -> '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.id' AS BIGINT) END AS id,
+       CASE
+           WHEN NOT regexp_full_match(date_text,
+               '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?') THEN NULL
+           WHEN regexp_matches(date_text, '(Z|[+-]\\d{2}:?\\d{2})$')
+               THEN timezone('UTC', TRY_CAST(date_text AS TIMESTAMPTZ))
+           ELSE TRY_CAST(date_text AS TIMESTAMP)
+       END AS event_time,
+       j ->> '$.InstanceCode' AS instance_code,
+       j ->> '$.InstanceType' AS instance_type,
+       CASE WHEN json_type(j -> '$.User_Id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.User_Id' AS BIGINT) END
+           AS tenant_id,
+       j ->> '$.User_Name' AS tenant,
+       j ->> '$.Type' AS auth_type,
+       j ->> '$.AttrSet' AS attr_set,
+       j ->> '$.Response_Assertion_AuthnContextClassRef' AS auth_level,
+       j ->> '$.uniqueIdpIdentity' AS idp_identity
+FROM fields
+"""
+
+TOTAL_COUNT_SQL = "SELECT count(*) AS n FROM login_messages"
+
+DISTINCT_TENANTS_SQL = f"SELECT DISTINCT tenant FROM ({DECODED_MESSAGES_SQL})"
+
+IDP_TOTALS_SQL = f"""
+SELECT tenant, prefix, count(*) AS n
+FROM (SELECT tenant, substr(idp_identity, 1, 4) AS prefix FROM ({DECODED_MESSAGES_SQL}))
+WHERE prefix IS NOT NULL AND prefix NOT IN ('UII_', 'TENV')
+GROUP BY tenant, prefix
+"""
+
+
+def _dimension_totals_sql(dim: str) -> str:
+    return f"SELECT tenant, {dim}, count(*) AS n FROM ({DECODED_MESSAGES_SQL}) GROUP BY tenant, {dim}"
+
+
+AUTH_TYPE_TOTALS_SQL = _dimension_totals_sql("auth_type")
+INSTANCE_TYPE_TOTALS_SQL = _dimension_totals_sql("instance_type")
+ATTR_SET_TOTALS_SQL = _dimension_totals_sql("attr_set")
+AUTH_LEVEL_TOTALS_SQL = _dimension_totals_sql("auth_level")
+
+MONTHLY_IDP_TOTALS_SQL = f"""
+SELECT tenant, date_trunc('month', event_time) AS month_start, prefix, count(*) AS n
+FROM (SELECT tenant, event_time, substr(idp_identity, 1, 4) AS prefix FROM ({DECODED_MESSAGES_SQL}))
+WHERE prefix IS NOT NULL AND prefix NOT IN ('UII_', 'TENV') AND event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+IDP_PREFIXES_SQL = f"""
+SELECT "partition", "offset", idp_identity, substr(idp_identity, 1, 4) AS prefix FROM ({DECODED_MESSAGES_SQL})
+"""
+
+BUCKET_COUNTS_SQL = f"""
+SELECT tenant, to_timestamp(floor(epoch(event_time) / 900) * 900)::TIMESTAMP AS bucket, count(*) AS n
+FROM ({DECODED_MESSAGES_SQL})
+WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+COUNTS_AFTER_CUTOFF_SQL = f"""
+SELECT * FROM ({BUCKET_COUNTS_SQL}) WHERE bucket > TIMESTAMP '{FORECAST_CUTOFF}'
+"""
+
+FILL_GAPS_SQL = f"""
+WITH c AS ({BUCKET_COUNTS_SQL}),
+span AS (SELECT tenant, min(bucket) AS lo, max(bucket) AS hi FROM c GROUP BY tenant),
+grid AS (
+    SELECT tenant, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS bucket FROM span
+)
+SELECT g.tenant, g.bucket, coalesce(c.n, 0) AS n
+FROM grid g LEFT JOIN c ON g.tenant IS NOT DISTINCT FROM c.tenant AND g.bucket = c.bucket
+"""
+
+WALK_FORWARD_MEAN_SQL = f"""
+WITH d AS ({FILL_GAPS_SQL}),
+h AS (
+    SELECT tenant, bucket,
+           count(*) OVER w AS points, avg(n) OVER w AS m
+    FROM d
+    WINDOW w AS (PARTITION BY tenant ORDER BY bucket
+                 RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 15 MINUTE PRECEDING)
+)
+SELECT tenant, bucket, CAST(round_even(m, 0) AS BIGINT) AS predicted, false AS is_after_retrain
+FROM h WHERE points >= 2
+UNION ALL
+SELECT tenant, bucket - INTERVAL 15 MINUTE, CAST(round_even(m, 0) AS BIGINT), true
+FROM h WHERE points >= 2
+"""
+
+STORED_FORECAST_LATEST_SQL = """
+SELECT User_Name, Date, IsAfterRetrain, PredictedTransactionsCount, created_at
+FROM stored_forecasts
+QUALIFY row_number() OVER (PARTITION BY User_Name, Date, IsAfterRetrain
+                           ORDER BY created_at DESC, PredictedTransactionsCount DESC) = 1
+"""
+
+ALIAS_NAME_SQL = """
+SELECT l.word_no AS left_no, r.word_no AS right_no,
+       replace(lower(l.word || '_' || r.word), ' ', '') AS name
+FROM (SELECT DISTINCT word_no, word FROM alias_words WHERE list_name = 'left') l,
+     (SELECT DISTINCT word_no, word FROM alias_words WHERE list_name = 'right') r
+"""
+
+DECODED_TRANSACTIONS_SQL = f"""
+SELECT id, event_time, instance_code, instance_type, tenant_id, tenant, auth_type, attr_set, auth_level, idp_identity
+FROM ({DECODED_MESSAGES_SQL})
+"""

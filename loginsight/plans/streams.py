@@ -157,19 +157,57 @@ def idp_registry_stream_job(spark, tables_dir):
     return sink.read(spark, "issuer string, prefix string")
 
 
+def stage_arrivals(spark, tables_dir, folder: str, chunks: int = 4) -> None:
+    """Copy the topic into ``folder`` as ``chunks`` files in broker-arrival order.
+
+    Each file holds one range of broker timestamps and is written after the
+    previous one, so a file stream reading one file per trigger sees the
+    messages arrive in order over several micro-batches.
+    """
+    msgs = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_FILE}")
+    cuts = msgs.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
+        "t", [i / chunks for i in range(1, chunks)], 0.0
+    )
+    bounds = [None, *cuts, None]
+    t = F.unix_micros("timestamp")
+    for i in range(chunks):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (t > F.lit(int(bounds[i])))
+        if bounds[i + 1] is not None:
+            cond = cond & (t <= F.lit(int(bounds[i + 1])))
+        msgs.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{folder}/arrival-{i:04d}")
+
+
+def arrival_stream(spark, folder: str) -> DataFrame:
+    """The staged topic as a stream, one arrival file per micro-batch."""
+    return stream_topic(spark, folder, "*.parquet", options={"recursiveFileLookup": "true"}, max_files_per_trigger=1)
+
+
+def closed_counts_once(spark, folder: str, work: str) -> DataFrame:
+    """The 15-minute count stream over staged arrivals, run without interruption."""
+    sink = BatchAppendSink(f"{work}/counts")
+    tx = decode_transactions(arrival_stream(spark, folder), columns=("tenant", "event_time"))
+    run_stream(sc.closed_bucket_counts(tx), sink, f"{work}/checkpoint")
+    return sink.read(spark, COUNTS_SCHEMA)
+
+
 def stream_restart_job(spark, tables_dir):
     """Closed 15-minute counts with the stream stopped twice and resumed from its checkpoint.
 
-    The first run stops after a committed micro-batch, the second is stopped
-    while a micro-batch runs, the third drains the topic.
+    The topic arrives in several micro-batches. The first run stops after a
+    committed micro-batch, the second is stopped while a micro-batch runs,
+    the third processes the rest. The appended table equals that of an
+    uninterrupted run over the same arrivals.
     """
     from loginsight.streaming.restart import ResumableStream
 
     work = new_work_dir(spark, "stream-restart")
+    stage_arrivals(spark, tables_dir, f"{work}/topic")
     sink = BatchAppendSink(f"{work}/counts")
 
     def build():
-        tx = decode_transactions(topic_stream(spark, tables_dir), columns=("tenant", "event_time"))
+        tx = decode_transactions(arrival_stream(spark, f"{work}/topic"), columns=("tenant", "event_time"))
         return sc.closed_bucket_counts(tx)
 
     stream = ResumableStream(build, sink, f"{work}/checkpoint")

@@ -22,6 +22,13 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own
+        # temporary folder is shared by every task it runs.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="loginsight-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
@@ -46,19 +53,21 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per session.
 
     Grouped-map and stateful functions are defined in this package, so the
-    workers must import it. The package is zipped on the driver and handed to
-    ``addPyFile``, which serves it to every executor.
+    workers must import it. On a cluster the package travels with the job
+    (``spark-submit --py-files loginsight.zip``) and nothing happens here. A
+    local session zips it into its work folder and hands it to ``addPyFile``.
     """
     import os
-    import tempfile
     import zipfile
 
     flag = "loginsight.shipped"
-    if spark.conf.get(flag, "false") == "true":
+    if spark.conf.get(flag, "false") == "true" or not spark.sparkContext.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg)
-    out = os.path.join(tempfile.mkdtemp(prefix="loginsight-code-"), "loginsight.zip")
+    folder = new_work_dir(spark, "code")
+    os.makedirs(folder, exist_ok=True)
+    out = os.path.join(folder, "loginsight.zip")
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg):
             for f in files:

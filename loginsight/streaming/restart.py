@@ -9,6 +9,7 @@ table ends exactly as after an uninterrupted run.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 class ResumableStream:
     """One streaming query bound to one checkpoint folder and one sink."""
 
-    def __init__(self, build: callable, sink, checkpoint: str, mode: str = "append"):
+    def __init__(self, build: Callable[[], DataFrame], sink, checkpoint: str, mode: str = "append",
+                 interval: str = "1 second"):
         self.build = build
         self.sink = sink
         self.checkpoint = checkpoint
         self.mode = mode
+        self.interval = interval
 
     def start(self, **trigger) -> StreamingQuery:
         df: DataFrame = self.build()
@@ -29,27 +32,38 @@ class ResumableStream:
             df.writeStream.outputMode(self.mode)
             .foreachBatch(self.sink)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**(trigger or {"processingTime": self.interval}))
         )
         return writer.start()
 
-    def run_one_batch(self) -> None:
-        """Process one micro-batch, commit it and stop."""
-        q = self.start(once=True)
-        q.awaitTermination()
+    @staticmethod
+    def _raise_failure(q: StreamingQuery) -> None:
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {q.exception()}")
 
-    def stop_mid_batch(self, timeout_s: float = 60.0) -> None:
+    def run_one_batch(self, timeout_s: float = 300.0) -> None:
+        """Run until one micro-batch has committed, then stop."""
+        q = self.start()
+        deadline = time.monotonic() + timeout_s
+        while q.isActive and q.lastProgress is None and time.monotonic() < deadline:
+            time.sleep(0.05)
+        q.stop()
+        self._raise_failure(q)
+
+    def stop_mid_batch(self, timeout_s: float = 300.0) -> None:
         """Start, wait until a micro-batch is running, and stop the query inside it."""
         q = self.start()
         deadline = time.monotonic() + timeout_s
         while q.isActive and time.monotonic() < deadline:
-            if q.status.get("isTriggerActive"):
+            if q.status.get("isTriggerActive") and q.status.get("isDataAvailable"):
                 break
             time.sleep(0.01)
         q.stop()
+        self._raise_failure(q)
 
     def finish(self) -> None:
+        """Process everything available, including the batch a moved watermark still owes."""
         q = self.start()
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {q.exception()}")
+        q.processAllAvailable()
+        q.stop()
+        self._raise_failure(q)
