@@ -73,3 +73,22 @@ def test_backfill_uses_the_forest_job_wiring(spark, small):
     out = FC.forecast_backfill_job(spark, small, DEFAULTS.with_(model="mean"))
     assert set(out.columns) == {"tenant", "bucket", "predicted", "is_after_retrain"}
     assert out.where(F.col("predicted") < 0).count() == 0
+
+
+def test_service_outputs_match_single_jobs(spark, small):
+    from loginsight.streaming.service import run_service_once
+    from loginsight.streaming.sinks import BatchAppendSink, DocumentStore
+
+    root = new_work_dir(spark, "service")
+    cfg = DEFAULTS.with_(model="mean")
+    run_service_once(spark, small, root, cfg, topic_glob=S.TOPIC_FILE)
+    counts = BatchAppendSink(f"{root}/counts").read(spark, S.COUNTS_SCHEMA)
+    cols = ("tenant", "bucket", "n")
+    assert _rows(counts, cols) == _rows(S.bucket_counts_stream_job(spark, small), cols)
+    forecasts = BatchAppendSink(f"{root}/forecasts").read(spark)
+    fcols = ("tenant", "bucket", "predicted", "is_after_retrain")
+    assert _rows(forecasts, fcols) == _rows(S.forecast_stream_job(spark, small, cfg), fcols)
+    tenants = BatchAppendSink(f"{root}/tenants").read(spark)
+    assert tenants.count() == B.distinct_tenants_job(spark, small).count()
+    by_type = DocumentStore(f"{root}/count-by-type", ["tenant", "auth_type"]).read(spark)
+    assert by_type.count() == B.auth_type_totals_job(spark, small).count()
