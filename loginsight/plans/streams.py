@@ -157,12 +157,14 @@ def idp_registry_stream_job(spark, tables_dir):
     return sink.read(spark, "issuer string, prefix string")
 
 
-def stage_arrivals(spark, tables_dir, folder: str, chunks: int = 4) -> None:
-    """Copy the topic into ``folder`` as ``chunks`` files in broker-arrival order.
-
-    Each file holds one range of broker timestamps and is written after the
-    previous one, so a file stream reading one file per trigger sees the
-    messages arrive in order over several micro-batches.
+def stage_arrivals(spark, tables_dir, folder: str, chunks: int = 4) -> int:
+    """Copy the topic into ``folder`` as ``chunks`` arrivals in broker-timestamp order.
+
+    Each arrival is one range of broker timestamps, written by as many tasks
+    as the scan has partitions and only after the previous arrival, so the
+    file stream meets its files in arrival order. Returns the file count of
+    the largest arrival: as files per trigger it spreads the topic over at
+    least two micro-batches, about one arrival each.
     """
     msgs = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_FILE}")
     cuts = msgs.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
@@ -170,24 +172,29 @@ def stage_arrivals(spark, tables_dir, folder: str, chunks: int = 4) -> None:
     )
     bounds = [None, *cuts, None]
     t = F.unix_micros("timestamp")
+    files = 1
     for i in range(chunks):
         cond = F.lit(True)
         if bounds[i] is not None:
             cond = cond & (t > F.lit(int(bounds[i])))
         if bounds[i + 1] is not None:
             cond = cond & (t <= F.lit(int(bounds[i + 1])))
-        msgs.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{folder}/arrival-{i:04d}")
+        path = f"{folder}/arrival-{i:04d}"
+        msgs.where(cond).write.mode("overwrite").parquet(path)
+        files = max(files, len(spark.read.parquet(path).inputFiles()))
+    return files
 
 
-def arrival_stream(spark, folder: str) -> DataFrame:
-    """The staged topic as a stream, one arrival file per micro-batch."""
-    return stream_topic(spark, folder, "*.parquet", options={"recursiveFileLookup": "true"}, max_files_per_trigger=1)
+def arrival_stream(spark, folder: str, files_per_trigger: int) -> DataFrame:
+    """The staged topic as a stream, ``files_per_trigger`` files per micro-batch."""
+    return stream_topic(spark, folder, "*.parquet", options={"recursiveFileLookup": "true"},
+                        max_files_per_trigger=files_per_trigger)
 
 
-def closed_counts_once(spark, folder: str, work: str) -> DataFrame:
+def closed_counts_once(spark, folder: str, work: str, files_per_trigger: int) -> DataFrame:
     """The 15-minute count stream over staged arrivals, run without interruption."""
     sink = BatchAppendSink(f"{work}/counts")
-    tx = decode_transactions(arrival_stream(spark, folder), columns=("tenant", "event_time"))
+    tx = decode_transactions(arrival_stream(spark, folder, files_per_trigger), columns=("tenant", "event_time"))
     run_stream(sc.closed_bucket_counts(tx), sink, f"{work}/checkpoint")
     return sink.read(spark, COUNTS_SCHEMA)
 
@@ -203,11 +210,12 @@ def stream_restart_job(spark, tables_dir):
     from loginsight.streaming.restart import ResumableStream
 
     work = new_work_dir(spark, "stream-restart")
-    stage_arrivals(spark, tables_dir, f"{work}/topic")
+    files_per_trigger = stage_arrivals(spark, tables_dir, f"{work}/topic")
     sink = BatchAppendSink(f"{work}/counts")
 
     def build():
-        tx = decode_transactions(arrival_stream(spark, f"{work}/topic"), columns=("tenant", "event_time"))
+        tx = decode_transactions(arrival_stream(spark, f"{work}/topic", files_per_trigger),
+                                 columns=("tenant", "event_time"))
         return sc.closed_bucket_counts(tx)
 
     stream = ResumableStream(build, sink, f"{work}/checkpoint")

@@ -32,8 +32,8 @@ def test_closed_buckets_follow_the_watermark(spark, small):
 def test_restart_equals_uninterrupted_run(spark, small):
     got = S.stream_restart_job(spark, small)
     work = new_work_dir(spark, "restart-check")
-    S.stage_arrivals(spark, small, f"{work}/topic")
-    once = S.closed_counts_once(spark, f"{work}/topic", f"{work}/once")
+    files_per_trigger = S.stage_arrivals(spark, small, f"{work}/topic")
+    once = S.closed_counts_once(spark, f"{work}/topic", f"{work}/once", files_per_trigger)
     assert got.count() > 0
     assert _rows(got, ("tenant", "bucket", "n")) == _rows(once, ("tenant", "bucket", "n"))
 
