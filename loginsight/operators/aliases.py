@@ -15,6 +15,19 @@ from pyspark.sql import functions as F
 from loginsight.functions.columns import normalize_alias
 
 SUFFIX_CHARS = 10
+# Word lists up to this many words are broadcast; longer ones are joined by a shuffle.
+MAX_BROADCAST_WORDS = 1_000_000
+
+
+def list_sizes(words: DataFrame) -> dict[str, int]:
+    """Distinct words per list, one small row per list."""
+    rows = words.dropDuplicates(["list_name", "word_no"]).groupBy("list_name").count().collect()
+    return {name: int(n) for name, n in rows}
+
+
+def _small(df: DataFrame, size: int) -> DataFrame:
+    """``df`` marked for broadcast when its counted size is within the bound."""
+    return F.broadcast(df) if size <= MAX_BROADCAST_WORDS else df
 
 
 def indexed_words(words: DataFrame, list_name: str) -> DataFrame:
@@ -31,7 +44,8 @@ def alias_name(words: DataFrame) -> DataFrame:
     """Every (left, right) word pair and its alias name.
 
     The output is by definition the product of the two lists; both come from
-    the fixed word table, so the product has a fixed size.
+    the fixed word table, so the product has a fixed size. The right list is
+    broadcast when its counted size is within ``MAX_BROADCAST_WORDS``.
     """
     left = words.where(F.col("list_name") == "left").select(
         F.col("word_no").alias("left_no"), F.col("word").alias("left_word")
@@ -39,7 +53,8 @@ def alias_name(words: DataFrame) -> DataFrame:
     right = words.where(F.col("list_name") == "right").select(
         F.col("word_no").alias("right_no"), F.col("word").alias("right_word")
     ).dropDuplicates(["right_no"])
-    return left.crossJoin(F.broadcast(right)).select(
+    right_size = list_sizes(words).get("right", 0)
+    return left.crossJoin(_small(right, right_size)).select(
         "left_no", "right_no", normalize_alias("left_word", "right_word").alias("name")
     )
 
@@ -56,10 +71,8 @@ def pseudonymize_tenants(tenants: DataFrame, words: DataFrame, salt: str,
     deny = [d for d in deny if d]
     left = indexed_words(words, "left")
     right = indexed_words(words, "right")
-    sizes = dict(
-        words.dropDuplicates(["list_name", "word_no"]).groupBy("list_name").count().collect()
-    )
-    n_left, n_right = int(sizes.get("left", 0)), int(sizes.get("right", 0))
+    sizes = list_sizes(words)
+    n_left, n_right = sizes.get("left", 0), sizes.get("right", 0)
     if not n_left or not n_right:
         raise ValueError("both word lists must be non-empty")
     h = F.sha2(F.concat(F.lit(salt), F.lit("\u0001"), F.col("tenant")), 256)
@@ -72,8 +85,8 @@ def pseudonymize_tenants(tenants: DataFrame, words: DataFrame, salt: str,
     tries = hashed.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(len(deny)))).alias("k")
     ).withColumn("l", F.pmod(F.col("l0") + F.col("k"), F.lit(n_left)))
-    lw = F.broadcast(left.select(F.col("idx").alias("l"), F.col("word").alias("lw")))
-    rw = F.broadcast(right.select(F.col("idx").alias("r"), F.col("word").alias("rw")))
+    lw = _small(left.select(F.col("idx").alias("l"), F.col("word").alias("lw")), n_left)
+    rw = _small(right.select(F.col("idx").alias("r"), F.col("word").alias("rw")), n_right)
     named = tries.join(lw, "l").join(rw, "r").withColumn("name", normalize_alias("lw", "rw"))
     if deny:
         named = named.where(~F.col("name").isin(*deny))
