@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loginsight.config import DEFAULTS, FORECAST_CUTOFF, WATERMARK_DELAY
 from loginsight.functions.columns import idp_prefix, month_columns
 from loginsight.functions.decode import decode_transactions, decode_wide, resolve_event_time
-from loginsight.operators import aliases, features, filters, quarantine, series, stores, totals
+from loginsight.operators import aliases, features, filters, order_stats, quarantine, series, stores, totals
 from loginsight.session import load_table, new_work_dir, table_path
 from loginsight.sources import database, feeds, pushed, topic
 from loginsight.sources.ingest import CursorIngest
@@ -264,7 +264,7 @@ def pseudonymize_tenants_job(spark, tables_dir, salt: str = "tenant-aliases", de
 def ingest_page_job(spark, tables_dir, cursor: int | None = None, limit: int = 1000):
     records = database.read_login_table(spark, table_path(tables_dir, "login_records"))
     if cursor is None:
-        cursor = int(records.agg(F.floor(F.percentile("id", 0.5))).first()[0] or 0)
+        cursor = int(order_stats.floor_medians(records, "id").get(0, 0))
     return database.ingest_page(records, cursor, limit)
 
 

@@ -167,8 +167,10 @@ def stage_arrivals(spark, tables_dir, folder: str, chunks: int = 4) -> int:
     least two micro-batches, about one arrival each.
     """
     msgs = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_FILE}")
+    # Cut points need only be roughly even; a bounded-error sketch keeps the
+    # summary small however large the topic.
     cuts = msgs.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
-        "t", [i / chunks for i in range(1, chunks)], 0.0
+        "t", [i / chunks for i in range(1, chunks)], 0.001
     )
     bounds = [None, *cuts, None]
     t = F.unix_micros("timestamp")

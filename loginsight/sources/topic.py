@@ -68,9 +68,10 @@ def scan_from_offsets(msgs: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
 
 
 def median_offsets(msgs: DataFrame) -> dict[int, int]:
-    """Median offset per partition, rounded down: one small row per topic partition."""
-    rows = msgs.groupBy("partition").agg(F.floor(F.percentile("offset", 0.5)).alias("m")).collect()
-    return {int(r["partition"]): int(r["m"]) for r in rows}
+    """Median offset per partition, rounded down, computed without gathering any partition's offsets."""
+    from loginsight.operators.order_stats import floor_medians
+
+    return {int(p): int(m) for p, m in floor_medians(msgs, "offset", "partition").items()}
 
 
 def write_topic(df: DataFrame, path: str, mode: str = "append", compression: str = "gzip") -> None:
