@@ -7,6 +7,14 @@ operator is a ``DataFrame -> DataFrame`` function shared by batch jobs and
 Structured Streaming; I/O lives in ``sources`` and ``streaming``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from loginsight.config import ForecastConfig, DEFAULTS
 
 __all__ = ["ForecastConfig", "DEFAULTS"]
+
+# Functions that run in Python workers travel with their task, so executors
+# need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

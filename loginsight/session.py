@@ -47,32 +47,3 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the Parquet tables ``name`` below ``tables_dir``."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per session.
-
-    Grouped-map and stateful functions are defined in this package, so the
-    workers must import it. On a cluster the package travels with the job
-    (``spark-submit --py-files loginsight.zip``) and nothing happens here. A
-    local session zips it into its work folder and hands it to ``addPyFile``.
-    """
-    import os
-    import zipfile
-
-    flag = "loginsight.shipped"
-    if spark.conf.get(flag, "false") == "true" or not spark.sparkContext.master.startswith("local"):
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(pkg)
-    folder = new_work_dir(spark, "code")
-    os.makedirs(folder, exist_ok=True)
-    out = os.path.join(folder, "loginsight.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, parent))
-    spark.sparkContext.addPyFile(out)
-    spark.conf.set(flag, "true")
