@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loginsight.config import DEFAULTS, FORECAST_CUTOFF
 from loginsight.functions.decode import decode_counts, decode_transactions, decode_wide, resolve_event_time
 from loginsight.operators.filters import after_cutoff
+from loginsight.schemas import MESSAGE_SCHEMA
 from loginsight.session import new_work_dir
 from loginsight.sources.topic import stream_topic
 from loginsight.streaming import counts as sc
@@ -32,6 +33,14 @@ def run_stream(df: DataFrame, sink, checkpoint: str, mode: str = "append", trigg
 
 
 def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = TOPIC_FILE, **kw) -> DataFrame:
+    """Stream the topic table below ``folder``, stored as one file or as a folder of part files.
+
+    Without ``file_glob``, all files of ``folder`` itself are streamed.
+    """
+    if file_glob:
+        files = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder.rstrip('/')}/{file_glob}").inputFiles()
+        if not any(f.endswith(f"/{file_glob}") for f in files):
+            folder, file_glob = f"{folder.rstrip('/')}/{file_glob}", None
     return stream_topic(spark, folder, file_glob, **kw)
 
 

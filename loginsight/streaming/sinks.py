@@ -36,8 +36,8 @@ class BatchAppendSink:
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         try:
             return spark.read.parquet(self.path).drop("batch_id")
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], schema)
 

@@ -30,19 +30,3 @@ def spark():
 def data_dir():
     """The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def messages_df(spark, values, tenant_keys=None):
-    """Topic rows (key, value, partition, offset, ...) around the given JSON texts."""
-    import datetime as dt
-
-    rows = []
-    for i, v in enumerate(values):
-        key = (tenant_keys[i] if tenant_keys else "t").encode()
-        rows.append((key, None if v is None else v.encode(), "transactions", 0, i,
-                     dt.datetime(2024, 12, 1, 0, 0, i % 60), 0))
-    return spark.createDataFrame(
-        rows,
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-        "timestampType int",
-    )

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import messages_df
+from message_rows import messages_df
 from loginsight.functions.decode import decode_transactions, decode_wide, resolve_event_time
 from loginsight.operators.quarantine import undecodable_messages
 

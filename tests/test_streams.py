@@ -92,3 +92,11 @@ def test_service_outputs_match_single_jobs(spark, small):
     assert tenants.count() == B.distinct_tenants_job(spark, small).count()
     by_type = DocumentStore(f"{root}/count-by-type", ["tenant", "auth_type"]).read(spark)
     assert by_type.count() == B.auth_type_totals_job(spark, small).count()
+
+
+def test_topic_stored_as_part_files_streams_the_same_rows(spark, data_dir, tmp_path):
+    whole = f"{data_dir}/sf0.001"
+    spark.read.parquet(f"{whole}/login_messages.parquet").repartition(3).write.parquet(f"{tmp_path}/login_messages.parquet")
+    expected = S.new_tenants_stream_job(spark, whole).count()
+    assert expected > 0
+    assert S.new_tenants_stream_job(spark, str(tmp_path)).count() == expected

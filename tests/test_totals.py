@@ -1,6 +1,6 @@
 import json
 
-from conftest import messages_df
+from message_rows import messages_df
 from loginsight.functions.decode import decode_transactions
 from loginsight.operators import totals
 
