@@ -9,15 +9,15 @@ prefixes, in so many more orders that a pair at the threshold is still found.
 
 Neighbours become links only after their full shingle sets are compared. That
 happens in two rounds. The first takes each set's nearest neighbour in each
-region, which joins most groups of copies. The second takes every remaining
-pair of neighbours that are not yet in one component, so no link that joins two
+region, which joins most groups of copies. The second compares all neighbours
+that are not yet in one component where they lie, so no link that joins two
 components is lost, yet the pairs within a large group are never all made.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -115,42 +115,20 @@ def _regions(sets: DataFrame, similarity: float) -> DataFrame:
     return found.select("region", "id")
 
 
-def _neighbours(regions: DataFrame, sets: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Pairs ``a`` < ``b`` within a region, of different components, whose signatures allow a link.
+def _stream_regions(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], tuple[list[int], list[int]]]) -> DataFrame:
+    """Pairs of ids ``a`` < ``b`` that ``compare`` finds among the rows of each region.
 
-    With ``nearest``, only each set's most similar neighbour. A region past the
-    last depth is read in overlapping runs of ``REGION`` sets.
+    ``compare`` gets a region's rows and signatures and returns row numbers. A
+    region past the last depth is read in overlapping runs of ``REGION`` sets.
     """
-    least = similarity - 4.5 * math.sqrt(similarity * (1 - similarity) / SIGNATURE)
-
-    def compare(ids: np.ndarray, component: np.ndarray, n: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = [], []
-        best, partner = np.zeros(len(ids)), np.full(len(ids), -1)
-        for i in range(len(ids) - 1):
-            rest = np.flatnonzero((component[i + 1 :] != component[i]) & (np.minimum(n[i + 1 :], n[i]) >= similarity * np.maximum(n[i + 1 :], n[i]) - 1e-6)) + i + 1
-            alike = (signature[rest] == signature[i]).mean(1)
-            rest, alike = rest[alike >= least], alike[alike >= least]
-            if not len(rest):
-                continue
-            if nearest:
-                closer = alike > best[rest]
-                best[rest[closer]], partner[rest[closer]] = alike[closer], i
-                if alike.max() > best[i]:
-                    best[i], partner[i] = alike.max(), rest[alike.argmax()]
-            else:
-                left.append(np.full(len(rest), i))
-                right.append(rest)
-        if nearest:
-            left, right = [np.flatnonzero(partner >= 0)], [partner[partner >= 0]]
-        return (ids[np.concatenate(left)], ids[np.concatenate(right)]) if left else (ids[:0], ids[:0])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(rows: list[pa.RecordBatch], final: bool) -> tuple[list[pa.RecordBatch], pa.RecordBatch]:
             table = pa.Table.from_batches(rows).combine_chunks()
-            region, ids, component, n = (table[c].to_numpy() for c in ("region", "id", "component", "n"))
+            region, ids = table["region"].to_numpy(), table["id"].to_numpy()
             cuts = [0, *(np.flatnonzero(region[1:] != region[:-1]) + 1).tolist(), len(region)]
             signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE)
-            found, kept = [], len(region)
+            left, right, kept = [], [], len(region)
             for i, j in zip(cuts[:-1], cuts[1:]):
                 if j == len(region) and not final:
                     if j - i <= 2 * REGION:
@@ -158,9 +136,11 @@ def _neighbours(regions: DataFrame, sets: DataFrame, similarity: float, nearest:
                         break
                     kept = j - REGION
                 for k in range(i, max(i + 1, j - REGION), REGION):
-                    run = slice(k, min(j, k + 2 * REGION))
-                    found.append(compare(ids[run], component[run], n[run], signature[run]))
-            a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
+                    end = min(j, k + 2 * REGION)
+                    one, two = compare(table.slice(k, end - k), signature[k:end])
+                    left += [k + x for x in one]
+                    right += [k + x for x in two]
+            a, b = ids[np.array(left, np.int64)], ids[np.array(right, np.int64)]
             pair = pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             return table.slice(kept).to_batches(), pair
 
@@ -172,8 +152,66 @@ def _neighbours(regions: DataFrame, sets: DataFrame, similarity: float, nearest:
         if rows:
             yield out(rows, True)[1]
 
+    return members.repartition("region").sortWithinPartitions("region", "id").mapInArrow(pairs, "a long, b long").distinct()
+
+
+def _alike(i: int, rest: np.ndarray, n: np.ndarray, signature: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the rows ``rest`` may be linked to row ``i`` by their sizes and signatures, and how alike they look."""
+    least = similarity - 4.5 * math.sqrt(similarity * (1 - similarity) / SIGNATURE)
+    rest = rest[np.minimum(n[rest], n[i]) >= similarity * np.maximum(n[rest], n[i]) - 1e-6]
+    alike = (signature[rest] == signature[i]).mean(1)
+    return rest[alike >= least], alike[alike >= least]
+
+
+def _nearest(regions: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Each set and its most similar neighbour in each region."""
+
+    def compare(table: pa.Table, signature: np.ndarray) -> tuple[list[int], list[int]]:
+        n = table["n"].to_numpy()
+        best, partner = np.zeros(len(n)), np.full(len(n), -1)
+        for i in range(len(n) - 1):
+            rest, alike = _alike(i, np.arange(i + 1, len(n)), n, signature, similarity)
+            closer = alike > best[rest]
+            best[rest[closer]], partner[rest[closer]] = alike[closer], i
+            if len(rest) and alike.max() > best[i]:
+                best[i], partner[i] = alike.max(), rest[alike.argmax()]
+        return np.flatnonzero(partner >= 0).tolist(), partner[partner >= 0].tolist()
+
+    return _stream_regions(regions.join(sets.select("id", "n", "signature"), "id"), compare)
+
+
+def _bridges(regions: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different ``component`` in one region, as many as it takes to join what is linked.
+
+    Full sets are compared where they lie together, so that no pair is ever
+    written that is not a link.
+    """
+
+    def compare(table: pa.Table, signature: np.ndarray) -> tuple[list[int], list[int]]:
+        n, component = table["n"].to_numpy(), table["component"].to_numpy().copy()
+        lists = table["shingles"].combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        begin, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+        left, right = [], []
+        for i in range(len(n) - 1):
+            rest, alike = _alike(i, np.flatnonzero(component[i + 1 :] != component[i]) + i + 1, n, signature, percent / 100)
+            rest, own = rest[np.argsort(-alike, kind="stable")], values[begin[i] : begin[i + 1]]
+            while len(rest):
+                some, rest = rest[:64], rest[64:]
+                other = np.concatenate([values[begin[k] : begin[k + 1]] for k in some])
+                found = own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other
+                common = np.add.reduceat(found.astype(np.int64), np.cumsum(n[some]) - n[some])
+                for k in some[100 * common >= percent * (n[i] + n[some] - common)].tolist():
+                    if component[k] != component[i]:
+                        left.append(i)
+                        right.append(k)
+                        component[component == component[k]] = component[i]
+                rest = rest[component[rest] != component[i]]
+        return left, right
+
     members = regions.join(sets, "id")
-    return members.select("region", "id", "component", "n", "signature").repartition("region").sortWithinPartitions("region", "id").mapInArrow(pairs, "a long, b long").distinct()
+    mixed = members.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("region")
+    return _stream_regions(members.join(mixed, "region", "left_semi").join(shingles, "id"), compare)
 
 
 def shingle_table(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -226,13 +264,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     near = sets.select("id", "doc_id").join(regions.select("id").distinct(), "id", "left_semi")
     shingles = shingle_table(docs.join(near.select("doc_id"), "doc_id", "left_semi"), shingle_words)
     shingles = settle(shingles.groupBy("id").agg(F.max("shingles").alias("shingles")))
-    alone = sets.select("id", "n", "signature", F.col("id").alias("component"))
-    tried = settle(_neighbours(regions, alone, similarity, nearest=True))
-    links = _linked(tried, shingles, percent)
-    first = settle(connected_components(links))
-    joined = alone.drop("component").join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = _neighbours(regions, joined, similarity, nearest=False).join(tried, ["a", "b"], "left_anti")
-    more = _linked(rest, shingles, percent)
+    first = settle(connected_components(_linked(_nearest(regions, sets, similarity), shingles, percent)))
+    joined = sets.select("id", "n", "signature").join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    more = _bridges(regions, joined, shingles, percent)
     stars = first.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(stars.unionByName(more))
     by_set = sets.select("id", "doc_id").join(final.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
