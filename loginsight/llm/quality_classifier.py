@@ -38,6 +38,18 @@ class GradeModel:
     thresholds: np.ndarray
 
 
+def _counted(codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``text * SHAPES + shape`` codes, which come ordered by text, and how often each occurs."""
+    found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    step = 256 * SHAPES
+    cuts = np.searchsorted(codes // SHAPES, np.arange(0, texts + 256, 256))
+    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        n = np.bincount(codes[a:b] - k * step)
+        found.append(np.flatnonzero(n) + k * step)
+        counts.append(n[n > 0])
+    return np.concatenate(found), np.concatenate(counts)
+
+
 def text_features(column: pa.Array) -> Rows:
     """Words that occur (1 each), the square roots of shape shares, and the share of words that repeat the last one."""
     data, at = K.text_buffer(column)
@@ -53,7 +65,7 @@ def text_features(column: pa.Array) -> Rows:
         shape = ((kind[:size] * np.uint32(0x9E3779B1) + kind[1 : size + 1]) * np.uint32(0x85EBCA6B) + kind[2:]) * np.uint32(0xC2B2AE35) >> np.uint32(20)
         text = np.repeat(np.arange(j - i), np.diff(begin))
         within = text[:size] == text[2:]
-        code, n = np.unique(text[:size][within] * SHAPES + shape[within], return_counts=True)
+        code, n = _counted(text[:size][within] * SHAPES + shape[within], j - i)
         rows = np.concatenate((words >> WORD_BITS, code // SHAPES, np.arange(j - i)))
         order = np.argsort(rows, kind="stable")
         index.append(np.concatenate((words & ((1 << WORD_BITS) - 1), (1 << WORD_BITS) + code % SHAPES, np.full(j - i, FEATURES - 1)))[order])
