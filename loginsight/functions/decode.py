@@ -1,10 +1,10 @@
 """Decoding of topic payloads with fixed schemas.
 
-``from_json`` with default options gives exactly the decoding rules the jobs
-rely on: unknown fields are ignored, names are case-sensitive, a missing,
-JSON-null or unconvertible field is NULL on its own, a value that is not one
-JSON object gives an all-NULL row, and a time with no zone is read in the
-session zone, which ``ensure_utc`` pins to UTC.
+One strict rule decides what a message is: the whole value must be exactly one
+JSON object in valid UTF-8. Anything else (cut off, an array, text after the
+object, single quotes) decodes to NULLs and counts as undecodable. Within an
+object, unknown fields are ignored, names are case-sensitive, and a missing,
+JSON-null or unconvertible field is NULL on its own.
 """
 
 from __future__ import annotations
@@ -23,12 +23,40 @@ def payload_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+#: ISO-8601 date-times: T or a space, optional seconds and fraction, optional zone Z, +HHMM or +HH:MM.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+_END = "~end"
+
+
+def iso_time(text: Column) -> Column:
+    """The instant that an ISO-8601 date-time names; NULL for any other text. No zone means UTC."""
+    full = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
+    return F.when(text.rlike(ISO_TIME), full.try_cast("timestamp"))
+
+
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed with ``schema`` if all of it is one JSON object, else NULL.
+
+    A JSON parser stops at the end of the first value and ignores what follows.
+    So the text is parsed as the first of two array elements; the second holds
+    the text's own hash, which is found in its place only if the text is one
+    whole value.
+    """
+    mark = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(pair, T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.LongType())])),
+                         {"allowSingleQuotes": "false"})
+    whole = F.is_valid_utf8(text) & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == mark)
+    return F.when(whole, F.get(parsed, F.lit(0)))
+
+
 def _decode(df: DataFrame, fields, keep: Iterable[str], source: str) -> DataFrame:
     keep = list(keep)
-    schema = T.StructType([T.StructField(wire, typ) for wire, _, typ in fields])
-    parsed = F.from_json(payload_text(source), schema)
-    return df.select(*keep, parsed.alias("_msg")).select(
-        *keep, *[F.col(f"_msg.`{wire}`").alias(name) for wire, name, _ in fields]
+    is_time = {wire for wire, _, typ in fields if isinstance(typ, T.TimestampType)}
+    schema = T.StructType([T.StructField(wire, T.StringType() if wire in is_time else typ) for wire, _, typ in fields])
+    value = {wire: F.col(f"_msg.`{wire}`") for wire, _, _ in fields}
+    return df.select(*keep, json_object(payload_text(source), schema).alias("_msg")).select(
+        *keep, *[(iso_time(value[wire]) if wire in is_time else value[wire]).alias(name) for wire, name, _ in fields]
     )
 
 

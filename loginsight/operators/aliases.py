@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginsight.functions.columns import normalize_alias
@@ -63,32 +63,58 @@ def pseudonymize_tenants(tenants: DataFrame, words: DataFrame, salt: str,
                          deny: Sequence[str] = ()) -> DataFrame:
     """Replace each non-NULL tenant with ``adjective_surname_suffix``.
 
-    A salted SHA-256 of the tenant picks the two words and gives the suffix,
-    so distinct tenants differ in the suffix even when they share words. A
-    denied pair moves to the next adjective, trying at most ``len(deny) + 1``
-    adjectives, one of which is always allowed.
+    A salted SHA-256 of the tenant picks the two words and gives the suffix. If
+    the pair is denied, the hash picks one of all allowed names instead, so a
+    deny list changes no other tenant's alias and drops no tenant; denying every
+    name is an error. Should two tenants share both name and suffix, theirs get a
+    longer one. A tenant that is repeated gets one row.
     """
     deny = [d for d in deny if d]
-    left = indexed_words(words, "left")
-    right = indexed_words(words, "right")
     sizes = list_sizes(words)
     n_left, n_right = sizes.get("left", 0), sizes.get("right", 0)
     if not n_left or not n_right:
         raise ValueError("both word lists must be non-empty")
+
+    def pick(first: int, n: int) -> Column:
+        return F.pmod(F.conv(F.substring("h", first, 12), 16, 10).cast("bigint"), F.lit(n))
+
     h = F.sha2(F.concat(F.lit(salt), F.lit("\u0001"), F.col("tenant")), 256)
-    hashed = tenants.where(F.col("tenant").isNotNull()).select("tenant", h.alias("h")).select(
-        "tenant",
-        F.pmod(F.conv(F.substring("h", 1, 12), 16, 10).cast("bigint"), F.lit(n_left)).alias("l0"),
-        F.pmod(F.conv(F.substring("h", 13, 12), 16, 10).cast("bigint"), F.lit(n_right)).alias("r"),
-        F.substring("h", 25, SUFFIX_CHARS).alias("suffix"),
+    hashed = tenants.where(F.col("tenant").isNotNull()).select("tenant").distinct().withColumn("h", h)
+    lw = _small(indexed_words(words, "left").select(F.col("idx").alias("l"), F.col("word").alias("lw")), n_left)
+    rw = _small(indexed_words(words, "right").select(F.col("idx").alias("r"), F.col("word").alias("rw")), n_right)
+    named = (
+        hashed.withColumns({"l": pick(1, n_left), "r": pick(13, n_right)})
+        .join(lw, "l").join(rw, "r")
+        .select("tenant", "h", normalize_alias("lw", "rw").alias("name"))
     )
-    tries = hashed.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(len(deny)))).alias("k")
-    ).withColumn("l", F.pmod(F.col("l0") + F.col("k"), F.lit(n_left)))
-    lw = _small(left.select(F.col("idx").alias("l"), F.col("word").alias("lw")), n_left)
-    rw = _small(right.select(F.col("idx").alias("r"), F.col("word").alias("rw")), n_right)
-    named = tries.join(lw, "l").join(rw, "r").withColumn("name", normalize_alias("lw", "rw"))
     if deny:
-        named = named.where(~F.col("name").isin(*deny))
-    best = named.groupBy("tenant").agg(F.min_by(F.struct("name", "suffix"), F.col("k")).alias("a"))
-    return best.select("tenant", F.concat(F.col("a.name"), F.lit("_"), F.col("a.suffix")).alias("alias"))
+        allowed = alias_name(words).where(~F.col("name").isin(*deny)).select("name").distinct()
+        n_allowed = allowed.count()
+        if not n_allowed:
+            raise ValueError("the deny list leaves no alias name")
+        numbered = allowed.select((F.row_number().over(Window.orderBy("name")) - 1).alias("k"), F.col("name").alias("other"))
+        denied = F.col("name").isin(*deny)
+        named = named.withColumn("k", F.when(denied, pick(1, n_allowed))).join(
+            _small(numbered, n_allowed), "k", "left"
+        ).select("tenant", "h", F.coalesce("other", "name").alias("name"))
+    short = F.substring("h", 25, SUFFIX_CHARS)
+    shared = F.count(F.lit(1)).over(Window.partitionBy("name", short)) > 1
+    suffix = F.when(shared, F.substring("h", 25, 40)).otherwise(short)
+    return named.select("tenant", F.concat("name", F.lit("_"), suffix).alias("alias"))
+
+
+def anonymized_logins(records: DataFrame, words: DataFrame, salt: str, deny: Sequence[str] = ()) -> DataFrame:
+    """The login table with tenants renamed to aliases and personal identities masked.
+
+    ``User_Id`` becomes NULL, as it would give the tenant away. An identity keeps
+    its first four characters, which name the provider, and nine asterisks stand
+    for the rest. NULL names and identities stay NULL; every row stays.
+    """
+    tenant = records.select(F.col("User_Name").alias("tenant"))
+    renamed = pseudonymize_tenants(tenant, words, salt, deny)
+    identity = F.col("uniqueIdpIdentity")
+    masked = F.when(F.char_length(identity) > 4, F.concat(F.substring(identity, 1, 4), F.lit("*" * 9))).otherwise(identity)
+    changed = {"User_Name": F.col("alias"), "User_Id": F.lit(None).cast("bigint"), "uniqueIdpIdentity": masked}
+    return records.join(renamed, records["User_Name"] == renamed["tenant"], "left").select(
+        *[changed.get(c, F.col(c)).alias(c) for c in records.columns]
+    )

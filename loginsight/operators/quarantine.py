@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from loginsight.functions.decode import decode_transactions, payload_text
+from loginsight.functions.decode import decode_transactions, json_object, payload_text
 
 
 def undecodable_messages(msgs: DataFrame) -> DataFrame:
     """Messages failing a check, with the first failing one as ``reason``.
 
     not_object: the value is not one JSON object (empty, truncated, an array,
-    invalid UTF-8); no_tenant: tenant NULL; no_time: event time NULL.
+    followed by other text, invalid UTF-8); no_tenant: tenant NULL; no_time: event time NULL.
     """
-    text = payload_text("value")
+    message = json_object(payload_text("value"), T.StructType())
     with_obj = msgs.select(
         "partition", "offset", "key", "value",
-        (F.col("value").isNull() | ~F.is_valid_utf8(text) | F.json_object_keys(text).isNull()).alias("not_object"),
+        message.isNull().alias("not_object"),
     )
     dec = decode_transactions(with_obj, keep=("partition", "offset", "key", "value", "not_object"),
                               columns=("tenant", "event_time"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from loginsight.config import DEFAULTS, FORECAST_CUTOFF, WATERMARK_DELAY
 from loginsight.functions.columns import idp_prefix, month_columns
 from loginsight.functions.decode import decode_transactions, decode_wide, resolve_event_time
-from loginsight.operators import aliases, features, filters, order_stats, quarantine, series, stores, totals
+from loginsight.operators import aliases, features, filters, lateness, order_stats, quarantine, series, stores, totals
 from loginsight.session import load_table, new_work_dir, table_path
-from loginsight.sources import database, feeds, pushed, topic
+from loginsight.sources import database, feeds, topic
 from loginsight.sources.ingest import CursorIngest
 
 
@@ -70,7 +70,10 @@ def month_parts_job(spark, tables_dir):
 
 
 def undecodable_messages_job(spark, tables_dir):
-    return quarantine.undecodable_messages(messages(spark, tables_dir))
+    """Write the messages that cannot be counted to a table of their own, and read it back."""
+    path = f"{new_work_dir(spark, 'quarantine')}/messages"
+    quarantine.undecodable_messages(messages(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scan_from_offsets_job(spark, tables_dir):
@@ -206,6 +209,11 @@ def standardize_features_job(spark, tables_dir):
     return features.standardize_features(polynomial_features_job(spark, tables_dir))
 
 
+def late_login_losses_job(spark, tables_dir, delays=(10, 3_600, 86_400)):
+    tx = transactions(spark, tables_dir, columns=("tenant", "event_time"), keep=("timestamp", "partition", "offset"))
+    return lateness.late_login_losses(tx, delays)
+
+
 def closed_counts(spark, tables_dir, step_seconds: int = 900, time_source: str = "tx") -> DataFrame:
     """Buckets an append-mode stream closes when the whole topic arrives at once."""
     if time_source == "tx":
@@ -259,6 +267,14 @@ def pseudonymize_tenants_job(spark, tables_dir, salt: str = "tenant-aliases", de
     return aliases.pseudonymize_tenants(tenants, load_table(spark, tables_dir, "alias_words"), salt, deny)
 
 
+def anonymized_login_dump_job(spark, tables_dir, salt: str = "tenant-aliases", deny=()):
+    """Write a copy of the login table that can be shared, and read it back."""
+    path = f"{new_work_dir(spark, 'anonymized-logins')}/login_records"
+    aliases.anonymized_logins(load_table(spark, tables_dir, "login_records"),
+                              load_table(spark, tables_dir, "alias_words"), salt, deny).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Feeds --------------------------------------------------------------------------
 
 def ingest_page_job(spark, tables_dir, cursor: int | None = None, limit: int = 1000):
@@ -274,10 +290,6 @@ def db_incremental_ingest_job(spark, tables_dir, cursor: int = 0):
     return CursorIngest(spark, f"{work}/state", f"{work}/transactions", cursor).poll(records)
 
 
-def pushed_event_ingest_job(spark, tables_dir):
-    return pushed.pushed_events(load_table(spark, tables_dir, "pushed_bodies"))
-
-
 def feed_merge_job(spark, tables_dir):
     return feeds.feed_merge(load_table(spark, tables_dir, "login_records"),
                             load_table(spark, tables_dir, "pushed_bodies"))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from loginsight.config import DEFAULTS, FORECAST_CUTOFF
 from loginsight.functions.decode import decode_counts, decode_transactions, decode_wide, resolve_event_time
 from loginsight.operators.filters import after_cutoff
-from loginsight.schemas import MESSAGE_SCHEMA
+from loginsight.schemas import MESSAGE_SCHEMA, PUSHED_SCHEMA
 from loginsight.session import new_work_dir
+from loginsight.sources.pushed import stream_pushed
 from loginsight.sources.topic import stream_topic
 from loginsight.streaming import counts as sc
+from loginsight.streaming.restart import ResumableStream
 from loginsight.streaming.runner import drain, save_metrics
 from loginsight.streaming.sinks import BatchAppendSink, DocumentStore
 from loginsight.streaming.stateful import stream_fill_gaps, stream_forecast
@@ -32,15 +34,17 @@ def run_stream(df: DataFrame, sink, checkpoint: str, mode: str = "append", trigg
     return drain(writer.start())
 
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = TOPIC_FILE, **kw) -> DataFrame:
-    """Stream the topic table below ``folder``, stored as one file or as a folder of part files.
+def table_source(spark: SparkSession, folder: str, name: str, schema) -> tuple[str, str | None]:
+    """Folder and file filter that stream the table ``name``, stored as one file or as a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    return (folder, name) if any(f.endswith(f"/{name}") for f in files) else (path, None)
 
-    Without ``file_glob``, all files of ``folder`` itself are streamed.
-    """
+
+def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = TOPIC_FILE, **kw) -> DataFrame:
+    """Stream the topic table below ``folder``; without ``file_glob``, all files of ``folder`` itself."""
     if file_glob:
-        files = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder.rstrip('/')}/{file_glob}").inputFiles()
-        if not any(f.endswith(f"/{file_glob}") for f in files):
-            folder, file_glob = f"{folder.rstrip('/')}/{file_glob}", None
+        folder, file_glob = table_source(spark, folder, file_glob, MESSAGE_SCHEMA)
     return stream_topic(spark, folder, file_glob, **kw)
 
 
@@ -166,71 +170,38 @@ def idp_registry_stream_job(spark, tables_dir):
     return sink.read(spark, "issuer string, prefix string")
 
 
-def stage_arrivals(spark, tables_dir, folder: str, chunks: int = 4) -> int:
-    """Copy the topic into ``folder`` as ``chunks`` arrivals in broker-timestamp order.
-
-    Each arrival is one range of broker timestamps, written by as many tasks
-    as the scan has partitions and only after the previous arrival, so the
-    file stream meets its files in arrival order. Returns the file count of
-    the largest arrival: as files per trigger it spreads the topic over at
-    least two micro-batches, about one arrival each.
-    """
-    msgs = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_FILE}")
-    # Cut points need only be roughly even; a bounded-error sketch keeps the
-    # summary small however large the topic.
-    cuts = msgs.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
-        "t", [i / chunks for i in range(1, chunks)], 0.001
-    )
-    bounds = [None, *cuts, None]
-    t = F.unix_micros("timestamp")
-    files = 1
-    for i in range(chunks):
-        cond = F.lit(True)
-        if bounds[i] is not None:
-            cond = cond & (t > F.lit(int(bounds[i])))
-        if bounds[i + 1] is not None:
-            cond = cond & (t <= F.lit(int(bounds[i + 1])))
-        path = f"{folder}/arrival-{i:04d}"
-        msgs.where(cond).write.mode("overwrite").parquet(path)
-        files = max(files, len(spark.read.parquet(path).inputFiles()))
-    return files
-
-
-def arrival_stream(spark, folder: str, files_per_trigger: int) -> DataFrame:
-    """The staged topic as a stream, ``files_per_trigger`` files per micro-batch."""
-    return stream_topic(spark, folder, "*.parquet", options={"recursiveFileLookup": "true"},
-                        max_files_per_trigger=files_per_trigger)
-
-
-def closed_counts_once(spark, folder: str, work: str, files_per_trigger: int) -> DataFrame:
-    """The 15-minute count stream over staged arrivals, run without interruption."""
-    sink = BatchAppendSink(f"{work}/counts")
-    tx = decode_transactions(arrival_stream(spark, folder, files_per_trigger), columns=("tenant", "event_time"))
-    run_stream(sc.closed_bucket_counts(tx), sink, f"{work}/checkpoint")
-    return sink.read(spark, COUNTS_SCHEMA)
-
-
-def stream_restart_job(spark, tables_dir):
-    """Closed 15-minute counts with the stream stopped twice and resumed from its checkpoint.
-
-    The topic arrives in several micro-batches. The first run stops after a
-    committed micro-batch, the second is stopped while a micro-batch runs,
-    the third processes the rest. The appended table equals that of an
-    uninterrupted run over the same arrivals.
-    """
-    from loginsight.streaming.restart import ResumableStream
-
+def restarted_counts(spark, tables_dir) -> tuple[DataFrame, list[int]]:
+    """Closed 15-minute counts of a stream that was stopped twice, and the micro-batches its sink was given."""
     work = new_work_dir(spark, "stream-restart")
-    files_per_trigger = stage_arrivals(spark, tables_dir, f"{work}/topic")
     sink = BatchAppendSink(f"{work}/counts")
 
     def build():
-        tx = decode_transactions(arrival_stream(spark, f"{work}/topic", files_per_trigger),
-                                 columns=("tenant", "event_time"))
+        tx = decode_transactions(topic_stream(spark, tables_dir), columns=("tenant", "event_time"))
         return sc.closed_bucket_counts(tx)
 
     stream = ResumableStream(build, sink, f"{work}/checkpoint")
     stream.run_one_batch()
     stream.stop_mid_batch()
     stream.finish()
-    return sink.read(spark, COUNTS_SCHEMA)
+    return sink.read(spark, COUNTS_SCHEMA), stream.written
+
+
+def stream_restart_job(spark, tables_dir):
+    """Closed 15-minute counts with the stream stopped twice and resumed from its checkpoint.
+
+    The first run stops once the micro-batch that reads the topic has
+    committed. The second is interrupted after it has written the closed
+    buckets and before it commits them. The third replays that micro-batch,
+    whose rows replace the ones already written.
+    """
+    return restarted_counts(spark, tables_dir)[0]
+
+
+def pushed_event_ingest_job(spark, tables_dir):
+    """Stream the landing folder of pushed events to its end into a table of decoded events."""
+    work = new_work_dir(spark, "pushed-events")
+    folder, file_glob = table_source(spark, tables_dir, "pushed_bodies.parquet", PUSHED_SCHEMA)
+    events = stream_pushed(spark, folder, file_glob)
+    sink = BatchAppendSink(f"{work}/events")
+    run_stream(events, sink, f"{work}/checkpoint")
+    return sink.read(spark, events.schema)

@@ -86,7 +86,3 @@ PUSHED_SCHEMA = T.StructType(
 COUNT_TOPIC_SCHEMA = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]
 )
-
-
-def struct_of(fields) -> T.StructType:
-    return T.StructType([T.StructField(f[0], f[-1]) for f in fields])

@@ -17,27 +17,32 @@ from loginsight.schemas import MESSAGE_SCHEMA
 from loginsight.session import ensure_utc
 
 
+def _options(fmt: str, options: Mapping[str, str] | None) -> dict[str, str]:
+    """The caller's options; Kafka starts at the earliest offset unless they say otherwise."""
+    return ({"startingOffsets": "earliest"} if fmt == "kafka" else {}) | dict(options or {})
+
+
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet",
                options: Mapping[str, str] | None = None) -> DataFrame:
     """The whole topic as a bounded table."""
     ensure_utc(spark)
-    reader = spark.read.format(fmt).options(**(options or {}))
+    reader = spark.read.format(fmt).options(**_options(fmt, options))
     if fmt == "kafka":
-        return reader.option("startingOffsets", "earliest").load()
+        return reader.load()
     return reader.load(path)
 
 
 def stream_topic(spark: SparkSession, folder: str, file_glob: str | None = None, fmt: str = "parquet",
                  options: Mapping[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream from its earliest offset.
+    """The topic as a stream, from its earliest offset unless the options name others.
 
     On files the folder is streamed (a single-file path cannot be), optionally
     narrowed to one file name with ``file_glob``.
     """
     ensure_utc(spark)
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    reader = spark.readStream.format(fmt).options(**_options(fmt, options))
     if fmt == "kafka":
-        return reader.option("startingOffsets", "earliest").load()
+        return reader.load()
     reader = reader.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -59,12 +64,10 @@ def scan_from_offsets(msgs: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
     Partitions missing from ``offsets`` start at their earliest offset. On
     files this is a filter that Parquet statistics can prune.
     """
-    cond: Column = F.lit(True)
-    if offsets:
-        starts = F.create_map(*[x for p, o in sorted(offsets.items()) for x in (F.lit(int(p)), F.lit(int(o)))])
-        start = F.element_at(starts, F.col("partition"))
-        cond = start.isNull() | (F.col("offset") >= start)
-    return msgs.where(cond)
+    cond: Column = ~F.col("partition").isin(*map(int, offsets))
+    for p, o in sorted(offsets.items()):
+        cond = cond | ((F.col("partition") == int(p)) & (F.col("offset") >= int(o)))
+    return msgs.where(cond) if offsets else msgs
 
 
 def median_offsets(msgs: DataFrame) -> dict[int, int]:

@@ -8,62 +8,62 @@ table ends exactly as after an uninterrupted run.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+
+
+class Interrupted(Exception):
+    """Raised on purpose inside a micro-batch, which then does not commit."""
 
 
 class ResumableStream:
-    """One streaming query bound to one checkpoint folder and one sink."""
+    """One streaming query bound to one checkpoint folder and one sink.
+
+    ``written`` lists the ids of all micro-batches that reached the sink, in
+    order; a replayed one is there twice.
+    """
 
-    def __init__(self, build: Callable[[], DataFrame], sink, checkpoint: str, mode: str = "append",
-                 interval: str = "1 second"):
+    def __init__(self, build: Callable[[], DataFrame], sink, checkpoint: str, mode: str = "append"):
         self.build = build
         self.sink = sink
         self.checkpoint = checkpoint
         self.mode = mode
-        self.interval = interval
-
-    def start(self, **trigger) -> StreamingQuery:
-        df: DataFrame = self.build()
-        writer = (
-            df.writeStream.outputMode(self.mode)
-            .foreachBatch(self.sink)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**(trigger or {"processingTime": self.interval}))
-        )
-        return writer.start()
-
-    @staticmethod
-    def _raise_failure(q: StreamingQuery) -> None:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {q.exception()}")
-
-    def run_one_batch(self, timeout_s: float = 300.0) -> None:
-        """Run until one micro-batch has committed, then stop."""
-        q = self.start()
-        deadline = time.monotonic() + timeout_s
-        while q.isActive and q.lastProgress is None and time.monotonic() < deadline:
-            time.sleep(0.05)
-        q.stop()
-        self._raise_failure(q)
-
-    def stop_mid_batch(self, timeout_s: float = 300.0) -> None:
-        """Start, wait until a micro-batch is running, and stop the query inside it."""
-        q = self.start()
-        deadline = time.monotonic() + timeout_s
-        while q.isActive and time.monotonic() < deadline:
-            if q.status.get("isTriggerActive") and q.status.get("isDataAvailable"):
-                break
-            time.sleep(0.01)
-        q.stop()
-        self._raise_failure(q)
+        self.written: list[int] = []
+
+    def _run(self, before: int | None = None, after: int | None = None) -> None:
+        """Process what is available, or stop before or after writing that many micro-batches."""
+        start = len(self.written)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if len(self.written) - start == before:
+                raise Interrupted(f"micro-batch {batch_id} has begun")
+            self.sink(batch, batch_id)
+            self.written.append(batch_id)
+            if len(self.written) - start == after:
+                raise Interrupted(f"micro-batch {batch_id} is written but not committed")
+
+        writer = self.build().writeStream.outputMode(self.mode).foreachBatch(write)
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            if before is None and after is None or Interrupted.__name__ not in str(error):
+                raise
+
+    def run_one_batch(self) -> None:
+        """Run until one micro-batch has committed, and stop as the next begins.
+
+        The next one is then in the checkpoint, so that a restart runs it even if
+        no message has arrived since and only a moved watermark asks for it.
+        """
+        self._run(before=1)
+
+    def stop_mid_batch(self) -> None:
+        """Run the next micro-batch and stop after its rows are written, before it commits."""
+        self._run(after=1)
 
     def finish(self) -> None:
-        """Process everything available, including the batch a moved watermark still owes."""
-        q = self.start()
-        q.processAllAvailable()
-        q.stop()
-        self._raise_failure(q)
+        """Process everything available."""
+        self._run()

@@ -15,15 +15,6 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Messages dropped as late over the query's recent progress reports."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
-
-
 def save_metrics(spark: SparkSession, query: StreamingQuery, path: str) -> None:
     """Per-batch input rows and late drops, written next to the sink."""
     rows = []

@@ -1,6 +1,8 @@
 import datetime as dt
 
 from message_rows import messages_df
+from pyspark.sql import functions as F
+
 from loginsight.functions.decode import decode_transactions, decode_wide, resolve_event_time
 from loginsight.operators.quarantine import undecodable_messages
 
@@ -50,6 +52,27 @@ def test_not_an_object_gives_all_nulls(spark):
         assert all(r[c] is None for c in r.asDict() if c != "offset")
 
 
+def test_only_iso_date_times_are_times(spark):
+    texts = ["2024", "2024-11-03", "08:15", "1730621722", "2024-11-03T08:15+01", "2024-02-30T08:15:00", "today"]
+    values = ['{"Date": "%s", "User_Name": "a"}' % t for t in texts] + ['{"Date": 1730621722, "User_Name": "a"}']
+    assert {(r.event_time, r.tenant) for r in decoded(spark, values)} == {(None, "a")}
+    r, = decoded(spark, ['{"Date": "2024-11-03T08:15Z"}'])
+    assert r.event_time == dt.datetime(2024, 11, 3, 8, 15)
+
+
+def test_value_must_be_one_whole_object(spark):
+    # Deliberately malformed messages made up for the test.
+    broken = ['{"User_Name":"a"} trailing', '{"User_Name":"a"} {"User_Name":"b"}', '{"User_Name":"a"},{"User_Name":"b"}',
+              "{'User_Name':'a'}", '{"User_Name":"a"}] [{"User_Name":"b"}', "null", "5", '"a"', "", None]
+    assert all(r.tenant is None for r in decoded(spark, broken))
+    found = undecodable_messages(messages_df(spark, broken)).collect()
+    assert len(found) == len(broken) and {r.reason for r in found} == {"not_object"}
+    invalid = messages_df(spark, ["x"]).withColumn("value", F.unhex(F.lit("7B22557365725F4E616D65223A22FF227D")))
+    assert decode_transactions(invalid).first().tenant is None
+    assert undecodable_messages(invalid).first().reason == "not_object"
+    assert decoded(spark, [' {"User_Name": "a"}\n'])[0].tenant == "a"
+
+
 def test_quarantine(spark):
     msgs = messages_df(spark, [GOOD, TRUNCATED, ARRAY, BAD_DATE, WRONG_CASE])
     bad = {r.offset for r in undecodable_messages(msgs).collect()}

@@ -30,14 +30,28 @@ def test_closed_buckets_follow_the_watermark(spark, small):
 
 
 def test_restart_equals_uninterrupted_run(spark, small):
-    got = S.stream_restart_job(spark, small)
-    work = new_work_dir(spark, "restart-check")
-    files_per_trigger = S.stage_arrivals(spark, small, f"{work}/topic")
-    once = S.closed_counts_once(spark, f"{work}/topic", f"{work}/once", files_per_trigger)
+    got, written = S.restarted_counts(spark, small)
+    assert written == [0, 1, 1]  # the closed buckets were written, interrupted and written again
+    once = S.bucket_counts_stream_job(spark, small)
     assert got.count() > 0
     assert _rows(got, ("tenant", "bucket", "n")) == _rows(once, ("tenant", "bucket", "n"))
 
 
+def test_pushed_events_are_streamed_and_decoded(spark, tmp_path):
+    # Pushed bodies made up for the test.
+    rows = [("http.login", '{"Date": "2024-11-03T08:15", "User_Name": "a"}'), ("http.login", '{"Date": "2024'),
+            ("fluent.warn", '{"message": "slow"}'), ("fluently", '{"User_Name": "b"}')]
+    bodies = spark.createDataFrame([(t, dt.datetime(2024, 11, 3, 9), b) for t, b in rows],
+                                   "tag string, received_at timestamp, body string")
+    bodies.repartition(2).write.parquet(f"{tmp_path}/pushed_bodies.parquet")
+    got = S.pushed_event_ingest_job(spark, str(tmp_path))
+    assert _rows(got, ("tenant", "event_time", "received_at")) == sorted([
+        ("a", dt.datetime(2024, 11, 3, 8, 15), dt.datetime(2024, 11, 3, 9)),
+        (None, None, dt.datetime(2024, 11, 3, 9)),
+        ("b", None, dt.datetime(2024, 11, 3, 9)),
+    ], key=repr)
+
+
 def test_stream_fill_gaps_equals_batch_fill(spark, small):
     got = S.stream_fill_gaps_job(spark, small)
     closed = B.closed_counts(spark, small)
