@@ -388,6 +388,25 @@ COUNTS_AFTER_CUTOFF_SQL = f"""
 SELECT * FROM ({BUCKET_COUNTS_SQL}) WHERE bucket > TIMESTAMP '{FORECAST_CUTOFF}'
 """
 
+LATE_LOGIN_LOSSES_SQL = f"""
+WITH m AS (
+    SELECT d.tenant, d.event_time, r.timestamp::TIMESTAMP AS arrived, "partition", "offset"
+    FROM ({DECODED_MESSAGES_SQL}) d JOIN login_messages r USING ("partition", "offset")
+    WHERE d.event_time IS NOT NULL
+), met AS (
+    SELECT tenant, time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS closes,
+           max(event_time) OVER w AS seen,
+           max(CASE WHEN event_time <= arrived THEN event_time END) OVER w AS guarded
+    FROM m
+    WINDOW w AS (ORDER BY arrived, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT delay_seconds, tenant, count(*) AS logins,
+       count(*) FILTER (WHERE closes <= seen - to_seconds(delay_seconds)) AS lost,
+       count(*) FILTER (WHERE closes <= guarded - to_seconds(delay_seconds)) AS lost_guarded
+FROM met, (VALUES (10::BIGINT), (3600), (86400)) AS delays(delay_seconds)
+GROUP BY delay_seconds, tenant
+"""
+
 FILL_GAPS_SQL = f"""
 WITH c AS ({BUCKET_COUNTS_SQL}),
 span AS (SELECT tenant, min(bucket) AS lo, max(bucket) AS hi FROM c GROUP BY tenant),
