@@ -35,6 +35,8 @@ DEPTHS = (5, 10, 16)
 REGION = 4096
 #: The chance to miss a pair exactly at the threshold in all orders of a depth.
 MISS = 1e-4
+#: Least number of orders at the last depth, where crowded regions rely on being sorted in several ways.
+LEAST_ORDERS = 32
 
 _FACTORS = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -42,6 +44,7 @@ _FACTORS = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, SIGNATU
 def _orders(depth: int, similarity: float) -> np.ndarray:
     """Which signature values each order begins with, a row an order."""
     n = math.ceil(math.log(MISS) / math.log(1 - similarity**depth))
+    n = max(n, LEAST_ORDERS) if depth == DEPTHS[-1] else n
     rng = np.random.Generator(np.random.PCG64(depth))
     rounds = [rng.permutation(SIGNATURE)[: SIGNATURE // depth * depth].reshape(-1, depth) for _ in range(1 + n * depth // SIGNATURE)]
     return np.concatenate(rounds + [rng.permutation(SIGNATURE)[:depth][None] for _ in range(n)])[:n]
@@ -119,7 +122,10 @@ def _stream_regions(members: DataFrame, compare: Callable[[pa.Table, np.ndarray]
     """Pairs of ids ``a`` < ``b`` that ``compare`` finds among the rows of each region.
 
     ``compare`` gets a region's rows and signatures and returns row numbers. A
-    region past the last depth is read in overlapping runs of ``REGION`` sets.
+    region past the last depth is read in overlapping runs of ``REGION`` sets,
+    sorted by many more signature values. Each region begins at another value,
+    so sets that lie apart in one order are neighbours in others; a link is missed
+    there only if its sets lie apart in all.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +158,8 @@ def _stream_regions(members: DataFrame, compare: Callable[[pa.Table, np.ndarray]
         if rows:
             yield out(rows, True)[1]
 
-    return members.repartition("region").sortWithinPartitions("region", "id").mapInArrow(pairs, "a long, b long").distinct()
+    longer_prefix = F.expr(f"substring(signature, 1 + 2 * pmod(region, {SIGNATURE // 2}))")
+    return members.repartition("region").sortWithinPartitions("region", longer_prefix, "id").mapInArrow(pairs, "a long, b long").distinct()
 
 
 def _alike(i: int, rest: np.ndarray, n: np.ndarray, signature: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,20 @@ def test_near_duplicates_equal_exact_components(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_crowded_regions_keep_their_groups(spark, monkeypatch):
+    """Many more alike texts than a region holds still fall into their own groups."""
+    monkeypatch.setattr(near_duplicates, "REGION", 16)
+    rng = random.Random(5)
+    base = sentence(rng, 300).split()
+    rows = []
+    for group in range(30):
+        own = base[:]
+        own[group * 10] = f"g{group}"
+        rows += [(30 * k + group, " ".join([*own, f"end{k}"])) for k in range(6)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 99).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i % 30) for i, _ in rows}
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
