@@ -31,7 +31,9 @@ class CursorIngest:
         """The last saved cursor, or the start cursor before the first poll."""
         try:
             row = self.spark.read.parquet(f"{self.state_dir}/cursor").agg(F.max("cursor")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.start_cursor
         return self.start_cursor if row is None or row[0] is None else int(row[0])
 
