@@ -1,7 +1,7 @@
 """Prepare a corpus for training: filter, deduplicate, decontaminate, mix, shard.
 
 Each stage takes the documents that the one before it kept, written as Parquet
-and read again, so a run can be resumed after any stage.
+and read again, so a lost executor never sends a run back to an earlier stage.
 """
 
 from __future__ import annotations
