@@ -27,8 +27,11 @@ COMMON_WORDS = {
 N_COMMON = 20
 #: A histogram of fewer characters or words says too little.
 MIN_CHARS, MIN_WORDS = 200, 50
-#: Distances, from 0 to 1, from which on a document is rejected.
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.27, 0.45
+#: The distance, from 0 to 1, from which on a document's characters are rejected.
+MAX_CHARACTER_DISTANCE = 0.27
+#: The same for words, as a share of the distance of a text without any common word. That
+#: one depends on how many words of the language are common ones, so no fixed limit fits all.
+MAX_WORD_SHARE = 0.92
 MAX_BROADCAST_LANGUAGES = 10_000
 
 
@@ -74,6 +77,13 @@ def _distance(shares: list[str]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def _distance_without_common_words() -> Column:
+    """The word distance of a text that has none of its language's common words."""
+    rest = F.col(f"{WORD_SHARES[-1]}_mean")
+    total = (1 - rest) + F.log2(2 / (1 + rest)) + F.when(rest > 0, rest * F.log2(2 * rest / (1 + rest))).otherwise(0.0)
+    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+
+
 def _with_repeats(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in three-word windows that occur twice or more in the text.
 
@@ -121,7 +131,8 @@ def judged(counts: DataFrame, references: DataFrame) -> DataFrame:
     out = counts.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     out = out.withColumns({"character_distance": _distance(CHARACTER_SHARES), "word_distance": _distance(WORD_SHARES)})
     out = out.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+    strange_words = (F.col("word_distance") > 0) & (F.col("word_distance") > MAX_WORD_SHARE * _distance_without_common_words())
+    far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | F.coalesce(strange_words, F.lit(False))
     return out.withColumn("kept", ~F.col("base_failed") & ~far)
 
 

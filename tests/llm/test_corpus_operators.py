@@ -139,6 +139,15 @@ def test_symbols_and_capitals_are_far_from_their_language(spark):
     assert kept == set(range(50))
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    rng = random.Random(2)
+    common = "the of and to in is that for it with".split()
+    text = lambda share: " ".join(rng.choice(common) if rng.random() < share else "".join(rng.choices("abcdefgh", k=6)) for _ in range(200)) + "."
+    rows = [(i, text(0.25), "en") for i in range(50)] + [(90, text(0), "en"), (91, text(0), "en")]
+    kept = {r.doc_id for r in quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert kept == set(range(50))
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, docs, empty):
     rng = random.Random(9)
     item = sentence(rng, 40).split()
