@@ -286,6 +286,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; all columns stay."""
-    groups = near_duplicates(docs, shingle_words, percent)
-    return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates; all columns stay.
+
+    The row with the smallest ``doc_id`` stays, one without a ``doc_id`` only if
+    all are. Rows are told apart by ``doc_id`` and text together, so a unique text
+    stays even if its ``doc_id`` is also that of a copy. Of rows that repeat both,
+    one stays. Rows without any word are not compared and all stay.
+    """
+    columns, row = docs.columns, F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words, percent).where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.max("component_id").alias("_group"), F.count("*").alias("_n"))
+    members = settle(groups.join(docs.select(row.alias("_row"), "doc_id").distinct(), "_row"))
+    first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first")).select("_first._row", F.lit(True).alias("_stays"))
+    changed = settle(members.join(first, "_row", "left").where("_stays IS NULL OR _n > 1").select("_row", "_stays"))
+    keyed = docs.withColumn("_row", row)
+    single = keyed.join(changed, "_row", "left_anti").select(columns)
+    # Maps have no hash; all other columns decide which of several rows stays.
+    rest = F.xxhash64(*(f.name for f in docs.schema if "map<" not in f.dataType.simpleString()))
+    repeated = keyed.join(changed.where("_stays"), "_row", "left_semi").groupBy("_row").agg(F.min_by(F.struct(*columns), rest).alias("_one"))
+    return single.unionByName(repeated.select("_one.*"))

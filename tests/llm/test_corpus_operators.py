@@ -96,6 +96,15 @@ def test_one_document_of_each_group_stays(docs):
     assert 5 in ids and not ids & set(range(100, 106)) and 200 in ids
 
 
+def test_repeated_and_missing_ids_lose_no_text_and_keep_no_copy(spark):
+    rng = random.Random(8)
+    a, b, c, d = (sentence(rng, 100) for _ in range(4))
+    rows = [(1, a), (2, a + " tail"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, d + " tail"), (None, a), (4, ""), (4, "")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = Counter((r.doc_id, r.text.removesuffix(" tail")) for r in kept.collect())
+    assert found == Counter([(1, a), (2, b), (3, c), (None, d), (4, ""), (4, "")])
+
+
 def test_repeated_lines_equal_a_plain_version(docs, empty):
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
     holders = defaultdict(set)
