@@ -6,8 +6,9 @@ on a line, and the thresholds cut that line into grades. So ratings of all
 grades teach the same weights, and the model gives a probability for "at least
 this grade" as well as an expected grade.
 
-Features are the words that occur in a text, and how its characters follow each
-other by kind: small and capital letters, digits, spaces and single marks.
+Features are the words that occur in a text, what its words begin with, and how its
+characters follow each other by kind: small and capital letters, digits, spaces and
+single marks. Beginnings tell related and compound words that are seldom twice the same.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from loginsight.llm import kernels as K
 from loginsight.llm.linear import Ftrl, Rows
 
 WORD_BITS, SHAPES = 17, 1 << 12
-FEATURES = (1 << WORD_BITS) + SHAPES + 1
+#: Word beginnings of so many bytes are features, hashed to so many bits.
+BEGINNINGS, BEGINNING_BITS = (4, 5, 6, 7), 16
+FEATURES = (1 << WORD_BITS) + SHAPES + (1 << BEGINNING_BITS) + 1
+BEGINNING_WEIGHT = 10
 #: Rated documents that the model is fitted on.
 MAX_EXAMPLES = 12_000
 EPOCHS, BATCH = 6, 32
@@ -50,8 +54,21 @@ def _counted(codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(counts)
 
 
+def _beginnings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hashed beginning and its share of the text's words, for all beginnings of words."""
+    starts, ends, bounds = K.word_spans(data, at, K.NON_ALPHANUMERIC)
+    owner, codes = np.repeat(np.arange(len(at) - 1), np.diff(bounds)), []
+    for size in BEGINNINGS:
+        long = ends - starts >= size
+        hashes = K.span_hashes(data, starts[long], starts[long] + size) >> np.uint64(64 - BEGINNING_BITS)
+        codes.append(owner[long] << BEGINNING_BITS | hashes.astype(np.int64))
+    code, n = np.unique(np.concatenate(codes), return_counts=True)
+    text = code >> BEGINNING_BITS
+    return text, code & ((1 << BEGINNING_BITS) - 1), n / np.diff(bounds)[text]
+
+
 def text_features(column: pa.Array) -> Rows:
-    """Words that occur (1 each), the square roots of shape shares, and the share of words that repeat the last one."""
+    """Words that occur (1 each), the square roots of the shares of shapes and word beginnings, and the share of words that repeat the last one."""
     data, at = K.text_buffer(column)
     index, value, length = [], [], []
     for i, j in K.slices(at):
@@ -66,10 +83,11 @@ def text_features(column: pa.Array) -> Rows:
         text = np.repeat(np.arange(j - i), np.diff(begin))
         within = text[:size] == text[2:]
         code, n = _counted(text[:size][within] * SHAPES + shape[within], j - i)
-        rows = np.concatenate((words >> WORD_BITS, code // SHAPES, np.arange(j - i)))
+        starting, beginning, share = _beginnings(part, begin)
+        rows = np.concatenate((words >> WORD_BITS, code // SHAPES, starting, np.arange(j - i)))
         order = np.argsort(rows, kind="stable")
-        index.append(np.concatenate((words & ((1 << WORD_BITS) - 1), (1 << WORD_BITS) + code % SHAPES, np.full(j - i, FEATURES - 1)))[order])
-        value.append(np.concatenate((np.ones(len(words)), 3 * np.sqrt(n / np.maximum(np.diff(begin), 1)[code // SHAPES]), 3 * again))[order])
+        index.append(np.concatenate((words & ((1 << WORD_BITS) - 1), (1 << WORD_BITS) + code % SHAPES, (1 << WORD_BITS) + SHAPES + beginning, np.full(j - i, FEATURES - 1)))[order])
+        value.append(np.concatenate((np.ones(len(words)), 3 * np.sqrt(n / np.maximum(np.diff(begin), 1)[code // SHAPES]), BEGINNING_WEIGHT * np.sqrt(share), 3 * again))[order])
         length.append(np.bincount(rows, minlength=j - i))
     rows = Rows.of(index, value)
     return Rows(np.concatenate(([0], np.cumsum(np.concatenate(length or [np.zeros(0, np.int64)])))), rows.index, rows.value)

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +265,17 @@ def test_grades_rise_with_the_ratings(spark, empty):
     blank = quality_classifier.graded(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect()
     assert [(r.expected_grade, r.kept) for r in blank] == [(None, False)] * 2
     assert quality_classifier.fit_grade_model(empty, frame.select("doc_id", "grade").limit(0)) is None
+
+
+def test_grades_see_what_words_begin_with():
+    """Words that never come twice still tell the grade by their common beginning."""
+    rng = random.Random(6)
+    ending = lambda: "".join(rng.choices("abcdefgh", k=8))
+    texts = [" ".join([sentence(rng, 30), *(("grimm" if i % 2 else "".join(rng.choices("imgr", k=5))) + ending() for _ in range(3))]) for i in range(800)]
+    rows = quality_classifier.text_features(pa.array(texts))
+    grade = np.arange(800) % 2
+    end = rows.begin[600]
+    model = quality_classifier.fit_rows(quality_classifier.Rows(rows.begin[:601], rows.index[:end], rows.value[:end]), grade[:600], 2)
+    owner, index, value = rows.take(np.arange(600, 800))
+    found = np.bincount(owner, model.weights[index] * value, 200) > model.thresholds[0]
+    assert (found == grade[600:]).mean() > 0.95
