@@ -26,8 +26,8 @@ class ForecastConfig:
     n_trees: int = 100
     seed: int = 42
     model: str = "forest"
-    # Steps per grouped-map task when a backfill is split by (tenant, block).
-    block_steps: int = 2880
+    # Steps of a series that one group of a backfill walks: five days of 15 minutes.
+    block_steps: int = 480
     features: tuple[str, ...] = field(default=("epoch_s", "hour", "weekday", "is_weekend"))
     scale: bool = True
     clamp: bool = True
