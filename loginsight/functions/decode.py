@@ -34,30 +34,37 @@ def iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME), full.try_cast("timestamp"))
 
 
-def json_object(text: Column, schema: T.StructType) -> Column:
-    """``text`` parsed with ``schema`` if all of it is one JSON object, else NULL.
+def parsed(df: DataFrame, fields, keep: Iterable[str], source: str = "value") -> DataFrame:
+    """``keep`` and the message as ``_msg``, NULL unless its whole text is one JSON object; times stay text.
 
     A JSON parser stops at the end of the first value and ignores what follows.
     So the text is parsed as the first of two array elements; the second holds
     the text's own hash, which is found in its place only if the text is one
     whole value.
+
+    Spark copies a column's expression into every filter on it, and would parse each
+    message once for each copy. It never copies an expression that depends on where
+    it runs, so the parse stands below a condition on the partition that always holds.
     """
+    text = payload_text(source)
     mark = F.xxhash64(text)
+    schema = [T.StructField(wire, T.StringType() if isinstance(typ, T.TimestampType) else typ) for wire, _, typ in fields]
     pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
-    parsed = F.from_json(pair, T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.LongType())])),
-                         {"allowSingleQuotes": "false"})
-    whole = F.is_valid_utf8(text) & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == mark)
-    return F.when(whole, F.get(parsed, F.lit(0)))
+    both = F.from_json(pair, T.ArrayType(T.StructType([*schema, T.StructField(_END, T.LongType())])), {"allowSingleQuotes": "false"})
+    once = df.select(*keep, F.when((F.spark_partition_id() >= 0) & F.is_valid_utf8(text), both).alias("_both"), mark.alias("_mark"))
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))[_END] == F.col("_mark"))
+    return once.select(*keep, F.when(whole, F.get("_both", F.lit(0))).alias("_msg"))
+
+
+def field(wire: str, typ: T.DataType) -> Column:
+    """A field of ``_msg`` with its type."""
+    value = F.col(f"_msg.`{wire}`")
+    return iso_time(value) if isinstance(typ, T.TimestampType) else value
 
 
 def _decode(df: DataFrame, fields, keep: Iterable[str], source: str) -> DataFrame:
     keep = list(keep)
-    is_time = {wire for wire, _, typ in fields if isinstance(typ, T.TimestampType)}
-    schema = T.StructType([T.StructField(wire, T.StringType() if wire in is_time else typ) for wire, _, typ in fields])
-    value = {wire: F.col(f"_msg.`{wire}`") for wire, _, _ in fields}
-    return df.select(*keep, json_object(payload_text(source), schema).alias("_msg")).select(
-        *keep, *[(iso_time(value[wire]) if wire in is_time else value[wire]).alias(name) for wire, name, _ in fields]
-    )
+    return parsed(df, fields, keep, source).select(*keep, *[field(wire, typ).alias(name) for wire, name, typ in fields])
 
 
 def decode_transactions(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loginsight.functions.decode import decode_transactions, json_object, payload_text
+from loginsight.functions.decode import field, parsed
+from loginsight.schemas import TX_FIELDS
 
 
 def undecodable_messages(msgs: DataFrame) -> DataFrame:
@@ -15,13 +15,9 @@ def undecodable_messages(msgs: DataFrame) -> DataFrame:
     not_object: the value is not one JSON object (empty, truncated, an array,
     followed by other text, invalid UTF-8); no_tenant: tenant NULL; no_time: event time NULL.
     """
-    message = json_object(payload_text("value"), T.StructType())
-    with_obj = msgs.select(
-        "partition", "offset", "key", "value",
-        message.isNull().alias("not_object"),
-    )
-    dec = decode_transactions(with_obj, keep=("partition", "offset", "key", "value", "not_object"),
-                              columns=("tenant", "event_time"))
+    keep = ["partition", "offset", "key", "value"]
+    fields = [f for f in TX_FIELDS if f[1] in ("tenant", "event_time")]
+    dec = parsed(msgs, fields, keep).select(*keep, F.col("_msg").isNull().alias("not_object"), *[field(wire, typ).alias(name) for wire, name, typ in fields])
     reason = (
         F.when(F.col("not_object"), F.lit("not_object"))
         .when(F.col("tenant").isNull(), F.lit("no_tenant"))

@@ -88,3 +88,15 @@ def test_resolved_time(spark):
         "offset").collect()
     assert rows[0].event_time == dt.datetime(2024, 11, 3, 8, 1)
     assert rows[1].event_time == dt.datetime(2024, 11, 3, 8, 0)
+
+
+def test_each_message_is_parsed_once(spark, capsys):
+    # Filters on decoded columns must not bring copies of the parse with them.
+    from loginsight.operators.quarantine import undecodable_messages
+
+    msgs = spark.createDataFrame([(0, 1, b"k", b"{}")], "partition int, offset bigint, key binary, value binary")
+    tx = decode_transactions(msgs, columns=("tenant", "event_time")).where("event_time IS NOT NULL AND tenant <> 'x'")
+    for df in (tx.groupBy("tenant").count(), undecodable_messages(msgs)):
+        df.explain("extended")
+        physical = capsys.readouterr().out.split("== Physical Plan ==")[1]
+        assert physical.count("from_json") == 1
