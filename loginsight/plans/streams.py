@@ -19,11 +19,13 @@ from loginsight.sources.pushed import stream_pushed
 from loginsight.sources.topic import stream_topic
 from loginsight.streaming import counts as sc
 from loginsight.streaming.restart import ResumableStream
-from loginsight.streaming.runner import drain, save_metrics
+from loginsight.streaming.runner import ArrivalLog, drain, late_messages, observed
+from loginsight.streaming.service import run_service_once
 from loginsight.streaming.sinks import BatchAppendSink, DocumentStore
 from loginsight.streaming.stateful import stream_fill_gaps, stream_forecast
 
 COUNTS_SCHEMA = "tenant string, bucket timestamp, n bigint"
+FORECASTS_SCHEMA = "tenant string, bucket timestamp, predicted bigint, is_after_retrain boolean, created_at timestamp"
 TOPIC_FILE = "login_messages.parquet"
 
 
@@ -53,13 +55,23 @@ def resolved_stream(msgs: DataFrame) -> DataFrame:
     return resolve_event_time(wide).select(F.col("User_Name").alias("tenant"), "event_time")
 
 
-def closed_counts_to(spark, msgs: DataFrame, work: str, step: str = "15 minutes", resolved: bool = False):
-    """Run the closed-bucket count stream into ``work``; returns the sink and the query."""
+def closed_counts_to(spark, msgs: DataFrame, work: str, step: str = "15 minutes", resolved: bool = False) -> BatchAppendSink:
+    """Run the closed-bucket count stream into ``work``, with a log of the messages that arrived."""
     tx = resolved_stream(msgs) if resolved else decode_transactions(msgs, columns=("tenant", "event_time"))
-    sink = BatchAppendSink(f"{work}/counts")
-    q = run_stream(sc.closed_bucket_counts(tx, step), sink, f"{work}/checkpoint")
-    save_metrics(spark, q, f"{work}/metrics")
-    return sink, q
+    sink, log = BatchAppendSink(f"{work}/counts"), ArrivalLog(spark, f"{work}/arrivals")
+    spark.streams.addListener(log)
+    try:
+        run_stream(sc.closed_bucket_counts(observed(tx), step), sink, f"{work}/checkpoint")
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        spark.streams.removeListener(log)
+    log.save()
+    return sink
+
+
+def late_count(spark, work: str) -> int:
+    """Messages that the stream of ``closed_counts_to`` has dropped as late so far."""
+    return late_messages(spark, f"{work}/arrivals", BatchAppendSink(f"{work}/counts").read(spark, COUNTS_SCHEMA), f"{work}/checkpoint")
 
 
 def publish_counts_to(spark, msgs: DataFrame, work: str, step: str = "15 minutes", resolved: bool = False,
@@ -74,13 +86,13 @@ def publish_counts_to(spark, msgs: DataFrame, work: str, step: str = "15 minutes
 
 def bucket_counts_stream_job(spark, tables_dir):
     work = new_work_dir(spark, "bucket-counts-stream")
-    sink, _ = closed_counts_to(spark, topic_stream(spark, tables_dir), work)
+    sink = closed_counts_to(spark, topic_stream(spark, tables_dir), work)
     return sink.read(spark, COUNTS_SCHEMA)
 
 
 def bucket_counts_5m_stream_job(spark, tables_dir):
     work = new_work_dir(spark, "bucket-counts-5m-stream")
-    sink, _ = closed_counts_to(spark, topic_stream(spark, tables_dir), work, "5 minutes", resolved=True)
+    sink = closed_counts_to(spark, topic_stream(spark, tables_dir), work, "5 minutes", resolved=True)
     return sink.read(spark, COUNTS_SCHEMA)
 
 
@@ -125,8 +137,7 @@ def forecast_stream_job(spark, tables_dir, cfg=DEFAULTS, cutoff=FORECAST_CUTOFF)
     stamped = stream_forecast(counts, cfg).withColumn("created_at", F.current_timestamp())
     sink = BatchAppendSink(f"{work}/forecasts")
     run_stream(stamped, sink, f"{work}/checkpoint-forecast")
-    return sink.read(spark, "tenant string, bucket timestamp, predicted bigint, is_after_retrain boolean, "
-                            "created_at timestamp")
+    return sink.read(spark, FORECASTS_SCHEMA)
 
 
 def _totals_stream(dim: str, store_name: str):
@@ -197,6 +208,13 @@ def stream_restart_job(spark, tables_dir):
     return restarted_counts(spark, tables_dir)[0]
 
 
+def service_once_job(spark, tables_dir, cfg=DEFAULTS):
+    """Run the whole service over the topic to its end; the forecast table is returned."""
+    root = new_work_dir(spark, "service")
+    run_service_once(spark, topic_stream(spark, tables_dir), root, cfg)
+    return BatchAppendSink(f"{root}/forecasts").read(spark, FORECASTS_SCHEMA)
+
+
 def pushed_event_ingest_job(spark, tables_dir):
     """Stream the landing folder of pushed events to its end into a table of decoded events."""
     work = new_work_dir(spark, "pushed-events")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginsight.config import WATERMARK_DELAY
-from loginsight.functions.columns import ISO_MILLIS, document_id, iso_timestamp
-from loginsight.operators.filters import exclude_idp_prefixes, require_issuer
+from loginsight.functions.columns import ISO_MILLIS, document_id, idp_prefix, iso_timestamp
+from loginsight.operators.filters import exclude_idp_prefixes, prefix_passes, require_issuer
 
 
 def closed_bucket_counts(tx: DataFrame, step: str = "15 minutes", delay: str = WATERMARK_DELAY,
@@ -55,6 +57,17 @@ def running_totals(tx: DataFrame, dim: str) -> DataFrame:
     return src.groupBy("tenant", dim).agg(F.count(F.lit(1)).alias("n"))
 
 
+def running_totals_together(tx: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """``running_totals`` of several dimensions in one aggregate: tenant, dimension, value and n.
+
+    Each login counts once for each dimension, so the topic is read and parsed once.
+    """
+    tx = tx.withColumn("prefix", idp_prefix("idp_identity")) if "prefix" in dims else tx
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims])
+    counted = tx.select("tenant", F.inline(values)).where((F.col("dimension") != "prefix") | prefix_passes(F.col("value")))
+    return counted.groupBy("tenant", "dimension", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def as_documents(totals: DataFrame, dim: str) -> DataFrame:
     """Totals as store documents: id is ``tenant_value`` (NULL if either is) and created_at is ISO text."""
     return totals.select(

@@ -77,9 +77,7 @@ def test_online_forecast_equals_backfill(spark, small):
 def test_running_totals_equal_batch_totals(spark, small):
     got = S.idp_totals_stream_job(spark, small)
     want = B.idp_totals_job(spark, small)
-    assert got.count() == want.count()
-    n_col = [c for c in got.columns if c in ("n", "count", "total")][0]
-    assert sorted(r[n_col] for r in got.collect()) == sorted(r.n for r in want.collect())
+    assert _rows(got, ("tenant", "prefix", "n")) == _rows(want, ("tenant", "prefix", "n"))
 
 
 def test_backfill_uses_the_forest_job_wiring(spark, small):
@@ -90,12 +88,12 @@ def test_backfill_uses_the_forest_job_wiring(spark, small):
 
 
 def test_service_outputs_match_single_jobs(spark, small):
-    from loginsight.streaming.service import run_service_once
+    from loginsight.streaming.service import TOTALS, run_service_once
     from loginsight.streaming.sinks import BatchAppendSink, DocumentStore
 
     root = new_work_dir(spark, "service")
     cfg = DEFAULTS.with_(model="mean")
-    run_service_once(spark, small, root, cfg, topic_glob=S.TOPIC_FILE)
+    run_service_once(spark, S.topic_stream(spark, small), root, cfg)
     counts = BatchAppendSink(f"{root}/counts").read(spark, S.COUNTS_SCHEMA)
     cols = ("tenant", "bucket", "n")
     assert _rows(counts, cols) == _rows(S.bucket_counts_stream_job(spark, small), cols)
@@ -103,9 +101,11 @@ def test_service_outputs_match_single_jobs(spark, small):
     fcols = ("tenant", "bucket", "predicted", "is_after_retrain")
     assert _rows(forecasts, fcols) == _rows(S.forecast_stream_job(spark, small, cfg), fcols)
     tenants = BatchAppendSink(f"{root}/tenants").read(spark)
-    assert tenants.count() == B.distinct_tenants_job(spark, small).count()
-    by_type = DocumentStore(f"{root}/count-by-type", ["tenant", "auth_type"]).read(spark)
-    assert by_type.count() == B.auth_type_totals_job(spark, small).count()
+    assert _rows(tenants, ("tenant",)) == _rows(B.distinct_tenants_job(spark, small), ("tenant",))
+    singles = (B.idp_totals_job, B.auth_type_totals_job, B.instance_type_totals_job, B.attr_set_totals_job, B.auth_level_totals_job)
+    for (dim, name), job in zip(TOTALS, singles):
+        cols = ("tenant", dim, "n")
+        assert _rows(DocumentStore(f"{root}/{name}", ["tenant", dim]).read(spark), cols) == _rows(job(spark, small), cols)
 
 
 def test_topic_stored_as_part_files_streams_the_same_rows(spark, data_dir, tmp_path):
@@ -114,3 +114,78 @@ def test_topic_stored_as_part_files_streams_the_same_rows(spark, data_dir, tmp_p
     expected = S.new_tenants_stream_job(spark, whole).count()
     assert expected > 0
     assert S.new_tenants_stream_job(spark, str(tmp_path)).count() == expected
+
+
+def _arrivals(spark, folder, batches):
+    """Login messages made up for the test, one file for each micro-batch."""
+    for k, events in enumerate(batches):
+        rows = [(b"t", f'{{"User_Name": "{tenant}", "Date": "2024-11-03T{time}:00Z"}}'.encode(), "transactions", 0, 100 * k + i, dt.datetime(2024, 11, 3), 0)
+                for i, (tenant, time) in enumerate(events)]
+        from loginsight.schemas import MESSAGE_SCHEMA
+
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        os.utime(max((os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-")), key=os.path.getctime), (1e9 + 100 * k,) * 2)
+
+
+def test_late_messages_are_counted_one_by_one(spark, tmp_path):
+    from loginsight.sources.topic import stream_topic
+
+    batches = [[("a", "08:00"), ("b", "08:20"), ("a", "09:00")], [("a", "08:05"), ("b", "08:59"), ("c", "10:00")],
+               [("a", "08:01"), ("a", "08:50"), ("b", "09:58"), ("c", "09:10"), ("c", "11:00")], [("a", "10:10"), ("a", "09:40"), ("b", "08:00"), ("b", "08:00"), ("c", "12:00")]]
+    _arrivals(spark, f"{tmp_path}/topic", batches)
+    # A bucket is closed to the messages of a batch by the watermark that the batch before it ran with.
+    closed, running, top, late = 0, 0, 0, 0
+    minutes = lambda t: int(t[:2]) * 60 + int(t[3:])
+    for batch in batches:
+        late += sum(minutes(t) // 15 * 15 + 15 <= closed for _, t in batch)
+        top = max([top, *(minutes(t) for _, t in batch)])
+        closed, running = running, top - 10 / 60
+    work = f"{tmp_path}/work"
+    for _ in range(2):  # a second run from the same checkpoint reads nothing new
+        S.closed_counts_to(spark, stream_topic(spark, f"{tmp_path}/topic", max_files_per_trigger=1), work)
+        assert S.late_count(spark, work) == late > 3
+
+
+def test_a_replayed_batch_keeps_its_files(spark, tmp_path):
+    from loginsight.streaming.sinks import BatchAppendSink
+
+    sink = BatchAppendSink(f"{tmp_path}/table")
+    sink(spark.range(5), 3)
+    before = sorted(spark.read.parquet(f"{tmp_path}/table").inputFiles())
+    sink(spark.range(5), 3)
+    assert sorted(spark.read.parquet(f"{tmp_path}/table").inputFiles()) == before
+    assert sink.read(spark).count() == 5
+
+
+def test_document_store_merges_batches(spark, tmp_path, capsys):
+    from loginsight.streaming.sinks import DocumentStore
+
+    store, want = DocumentStore(f"{tmp_path}/docs", ["k"], merge_every=3), {}
+    for batch in range(8):
+        docs = [(None if k == 0 else k, batch * 10 + k) for k in range(batch % 4 + 1)]
+        store(spark.createDataFrame(docs, "k int, n int"), batch)
+        want |= dict(docs)
+        assert {r.k: r.n for r in store.read(spark).collect()} == want
+    store.read(spark).explain()
+    plan = capsys.readouterr().out
+    assert "> 5)" in plan.split("PartitionFilters: ")[1]
+    assert any("upto=5" in f for f in store.read(spark).inputFiles())
+
+
+def test_database_batches_replace_their_rows():
+    from loginsight.streaming.sinks import JdbcAppendSink
+
+    sink = JdbcAppendSink("jdbc:postgresql://db/logins", "tenants", {"user": "u"})
+    assert sink.statements(["tenant", "n"], 7) == [
+        "DELETE FROM tenants WHERE batch_id = 7",
+        'INSERT INTO tenants ("tenant", "n", batch_id) SELECT "tenant", "n", 7 FROM tenants_batch_7',
+        "DROP TABLE tenants_batch_7",
+    ]
+
+
+def test_service_reads_kafka_or_a_folder():
+    from loginsight.streaming.service import arguments, topic_source
+
+    kafka = topic_source(arguments(["--topic", "transactions", "--kafka", "broker:9092", "--out", "/out", "--most-per-trigger", "500"]))
+    assert kafka["options"] == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "transactions", "maxOffsetsPerTrigger": "500"}
+    assert topic_source(arguments(["--topic", "/in", "--out", "/out"]))["folder"] == "/in"
