@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 
 from loginsight.llm import kernels as K
 
-#: Marked (1) and ignored (0) places.
-MASKS = ("110101100111", "111010011011", "11011100101011", "11111111")
+#: Marked (1) and ignored (0) places, and the least and most words of the items they are for.
+#: Whatever eighth of an item's words is replaced, one of its masks still fits beside them.
+MASKS = (
+    ("110101100111", 20, None), ("111010011011", 20, None), ("11011100101011", 20, None), ("11111111", 20, None),
+    ("11111011", 10, 19), ("1100011111", 10, 19), ("11011", 8, 9),
+)
 #: Words of the benchmark that one scan of the documents looks for.
 BLOCK_WORDS = 1_000_000
 #: A replaced word costs as much as two found ones gain.
@@ -52,19 +56,21 @@ def _seed_hashes(words: np.ndarray, mask: np.ndarray) -> np.ndarray:
 
 
 def _seeds(words: np.ndarray, begin: np.ndarray, ids: np.ndarray, min_words: int) -> Seeds:
-    """``min_words``: items that no mask fits are sought as a whole if they have as many words."""
+    """``min_words``: items that no mask is for are sought as a whole if they have as many words."""
     size = np.diff(begin)
     owner = np.repeat(np.arange(len(size)), size)
     seeds = Seeds(words, begin, ids, [], [], [], [])
-    masks = [np.flatnonzero([c == "1" for c in m]) for m in MASKS]
-    shortest = min(int(m[-1]) + 1 for m in masks)
-    masks += [np.arange(n) for n in np.unique(size[(size >= min_words) & (size < shortest)]).tolist()]
-    for mask in masks:
+    masks = [(np.flatnonzero([c == "1" for c in m]), low, high or len(words)) for m, low, high in MASKS]
+    shortest = min(low for _, low, _ in masks)
+    masks += [(np.arange(n), n, n) for n in np.unique(size[(size >= min_words) & (size < shortest)]).tolist()]
+    for mask, low, high in masks:
         hashes = _seed_hashes(words, mask)
         places = np.flatnonzero(owner[: len(hashes)] == owner[int(mask[-1]) :])
-        if int(mask[-1]) + 1 < shortest:
-            places = places[size[owner[places]] == len(mask)]
-        order = np.argsort(hashes[places], kind="stable")
+        places = places[(size[owner[places]] >= low) & (size[owner[places]] <= high)]
+        # Words that an item repeats count where it has them first.
+        order = np.lexsort((places, owner[places], hashes[places]))
+        one, item = hashes[places][order], owner[places][order]
+        order = order[np.r_[True, (one[1:] != one[:-1]) | (item[1:] != item[:-1])][: len(order)]]
         seeds.hashes.append(hashes[places][order])
         seeds.places.append(places[order])
         seeds.masks.append(mask)
@@ -106,19 +112,31 @@ def _overlaps(words: np.ndarray, bounds: np.ndarray, seeds: Seeds, min_words: in
         place = places[np.repeat(left - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())]
         text = np.searchsorted(bounds, start, "right") - 1
         inside = start + int(mask[-1]) < bounds[text + 1]
+        text, place, start = text[inside], place[inside], start[inside]
+        # Where a text repeats a few words over and over, the first hit of the run stands for all.
+        order = np.lexsort((start, place))
+        text, place, start = text[order], place[order], start[order]
+        again = (place[1:] == place[:-1]) & (text[1:] == text[:-1]) & (start[1:] - start[:-1] <= int(mask[-1]) + 1)
+        first = np.r_[True, ~again][: len(start)]
+        text, place, start = text[first], place[first], start[first]
         item = np.searchsorted(seeds.begin, place, "right") - 1
-        lines.update(map(tuple, np.unique(np.stack([text, item, start - place], 1)[inside], axis=0).tolist()))
+        lines.update(zip(text.tolist(), item.tolist(), (start - place).tolist()))
     best: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
     for text, item, shift in lines:
         low = max(int(bounds[text]), int(seeds.begin[item]) + shift)
         high = min(int(bounds[text + 1]), int(seeds.begin[item + 1]) + shift)
         same = words[low:high] == seeds.words[low - shift : high - shift]
-        total = np.concatenate(([0], np.cumsum(np.where(same, 1, MISMATCH))))
-        lowest = np.minimum.accumulate(total)
-        end = int(np.argmax(total - lowest))
-        begin = int(np.flatnonzero(total[: end + 1] == lowest[end])[-1])
-        equal, size = int(same[begin:end].sum()), int(seeds.begin[item + 1] - seeds.begin[item])
-        if equal >= min(min_words, size) and equal > best.get((text, item), (0,) * 5)[4]:
+        equal, size = int(same.sum()), int(seeds.begin[item + 1] - seeds.begin[item])
+        whole = equal >= size - size // 8
+        if whole:
+            begin, end = int(same.argmax()), len(same) - int(same[::-1].argmax())
+        else:
+            total = np.concatenate(([0], np.cumsum(np.where(same, 1, MISMATCH))))
+            lowest = np.minimum.accumulate(total)
+            end = int(np.argmax(total - lowest))
+            begin = int(np.flatnonzero(total[: end + 1] == lowest[end])[-1])
+            equal = int(same[begin:end].sum())
+        if (whole or equal >= min_words) and equal > best.get((text, item), (0,) * 5)[4]:
             best[text, item] = text, item, low + begin - int(bounds[text]), end - begin, equal
     return list(best.values())
 
@@ -132,14 +150,15 @@ def _scan(column: pa.Array, seeds: Seeds, min_words: int) -> list[tuple[int, int
     return out
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, shortest_item: int = 5) -> DataFrame:
     """The benchmark items that each document holds, word for word or with replaced words.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. Words are runs of letters and digits,
-    A-Z as a-z. An overlap counts from ``min_words`` equal words on, or all words
-    of a shorter item; at least two of three words in it are equal. Items with fewer words
-    than the shortest mask must occur whole, and those with fewer than 5 are ignored.
+    A-Z as a-z. An item overlaps if seven eighths of its words occur in their places, or
+    a stretch with ``min_words`` equal words of which at least two of three are equal.
+    Items of fewer than 8 words must occur whole, and those with fewer than
+    ``shortest_item`` are ignored.
 
     Returns a row for each document and item: ``doc_id``, ``item_id``,
     ``first_word``, ``n_words`` (length of the overlap in the document) and
@@ -161,13 +180,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(found, schema)
 
     out = docs.sparkSession.createDataFrame([], schema)
-    for k, seeds in enumerate(_blocks(benchmark, 5)):
+    for k, seeds in enumerate(_blocks(benchmark, shortest_item)):
         out = out.unionByName(scan(seeds)) if k else scan(seeds)
     return out
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; all columns stay."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, shortest_item: int = 5) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; all columns stay.
+
+    What counts is told in ``benchmark_overlaps``. Rows with a null or empty text stay,
+    and so do all rows if the benchmark is empty.
+    """
 
     def scan(part: DataFrame, seeds: Seeds) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +201,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_words: int = 12
 
         return part.mapInArrow(clean, part.schema)
 
-    for seeds in _blocks(benchmark, 5):
+    for seeds in _blocks(benchmark, shortest_item):
         docs = scan(docs, seeds)
     return docs
