@@ -6,6 +6,8 @@ each sorted by another sequence of signature values. Sets that share a long
 enough prefix of an order are neighbours there. The depth adapts to the region:
 where more than ``REGION`` sets share a prefix, its members go on to longer
 prefixes, in so many more orders that a pair at the threshold is still found.
+Sets that are crowded even there, as those with much text in common may be, are
+also matched by their rarest shingles, of which two linked sets share at least one.
 
 Neighbours become links only after their full shingle sets are compared. That
 happens in two rounds. The first takes each set's nearest neighbour in each
@@ -21,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginsight.llm import kernels as K
@@ -30,21 +32,30 @@ from loginsight.llm.storage import settle
 
 SIGNATURE = 128
 #: Prefix lengths, from the shortest on.
-DEPTHS = (5, 10, 16)
+DEPTHS = (5, 10)
 #: A region with more sets than this is searched at the next depth.
 REGION = 4096
 #: The chance to miss a pair exactly at the threshold in all orders of a depth.
-MISS = 1e-4
-#: Least number of orders at the last depth, where crowded regions rely on being sorted in several ways.
-LEAST_ORDERS = 32
+MISS = 1e-3
 
 _FACTORS = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _missed(depth: int, similarity: float, orders: int) -> float:
+    """The chance that a pair shares the prefix of none of so many orders.
+
+    All orders draw on the same signature, so it is the mean over how many values agree.
+    """
+    total = 0.0
+    for equal in range(SIGNATURE + 1):
+        chance = math.comb(SIGNATURE, equal) * similarity**equal * (1 - similarity) ** (SIGNATURE - equal)
+        total += chance * (1 - math.comb(equal, depth) / math.comb(SIGNATURE, depth)) ** orders
+    return total
+
+
 def _orders(depth: int, similarity: float) -> np.ndarray:
     """Which signature values each order begins with, a row an order."""
-    n = math.ceil(math.log(MISS) / math.log(1 - similarity**depth))
-    n = max(n, LEAST_ORDERS) if depth == DEPTHS[-1] else n
+    n = next(n for n in range(1, 10_000) if _missed(depth, similarity, n) <= MISS)
     rng = np.random.Generator(np.random.PCG64(depth))
     rounds = [rng.permutation(SIGNATURE)[: SIGNATURE // depth * depth].reshape(-1, depth) for _ in range(1 + n * depth // SIGNATURE)]
     return np.concatenate(rounds + [rng.permutation(SIGNATURE)[:depth][None] for _ in range(n)])[:n]
@@ -101,31 +112,49 @@ def _prefixes(sets: DataFrame, depth: int, similarity: float) -> DataFrame:
     return sets.select("id", "signature").mapInArrow(prefixes, "region long, id long")
 
 
-def _regions(sets: DataFrame, similarity: float) -> DataFrame:
-    """``region`` and ``id`` of all sets that have neighbours, each region at its own depth."""
+def _regions(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
+    """``region`` and ``id`` of all sets that have neighbours, and the ids that are crowded at every depth.
+
+    Each region has its own depth. One that is crowded at the last is dealt into parts.
+    """
     found = None
     for depth in DEPTHS:
         last = depth == DEPTHS[-1]
         members = _prefixes(sets, depth, similarity)
         sizes = members.groupBy("region").count().where("count > 1")
         members = settle(members.join(sizes, "region"))
-        full = members if last else members.where(F.col("count") <= REGION)
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / REGION))
+        full = members.withColumn("region", F.when(F.col("count") > REGION, F.xxhash64("region", part)).otherwise(F.col("region"))) if last else members.where(F.col("count") <= REGION)
         found = full if found is None else found.unionByName(full)
-        crowded = members.where(F.col("count") > REGION).select("id").distinct()
-        if last or crowded.isEmpty():
-            break
+        crowded = settle(members.where(F.col("count") > REGION).select("id").distinct())
+        if crowded.isEmpty():
+            return found.select("region", "id"), None
         sets = sets.join(crowded, "id", "left_semi")
-    return found.select("region", "id")
+    return found.select("region", "id"), crowded
+
+
+def _rare_regions(crowded: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Regions in which every two linked sets of ``crowded`` meet: those that share one of their rarest shingles.
+
+    Sets that share ``percent`` % of their union have more shingles in common than
+    either has outside its rarest ones. Where more than ``REGION`` sets have a rare
+    shingle, they are dealt into parts, and every two parts make a region.
+    """
+    words = shingles.join(crowded, "id", "left_semi").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counted = words.join(words.groupBy("shingle").count(), "shingle")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("count", "shingle"))
+    rare = counted.withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).select("shingle", "id")
+    rare = settle(rare)
+    parts = rare.groupBy("shingle").count().where("count > 1").select("shingle", F.ceil(F.col("count") / REGION).alias("parts"))
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = rare.join(parts, "shingle").select("id", "shingle", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    return dealt.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "id")
 
 
 def _stream_regions(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], tuple[list[int], list[int]]]) -> DataFrame:
     """Pairs of ids ``a`` < ``b`` that ``compare`` finds among the rows of each region.
 
-    ``compare`` gets a region's rows and signatures and returns row numbers. A
-    region past the last depth is read in overlapping runs of ``REGION`` sets,
-    sorted by many more signature values. Each region begins at another value,
-    so sets that lie apart in one order are neighbours in others; a link is missed
-    there only if its sets lie apart in all.
+    ``compare`` gets a region's rows and signatures and returns row numbers.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,22 +162,17 @@ def _stream_regions(members: DataFrame, compare: Callable[[pa.Table, np.ndarray]
             table = pa.Table.from_batches(rows).combine_chunks()
             region, ids = table["region"].to_numpy(), table["id"].to_numpy()
             cuts = [0, *(np.flatnonzero(region[1:] != region[:-1]) + 1).tolist(), len(region)]
-            signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE)
-            left, right, kept = [], [], len(region)
-            for i, j in zip(cuts[:-1], cuts[1:]):
-                if j == len(region) and not final:
-                    if j - i <= 2 * REGION:
-                        kept = i
-                        break
-                    kept = j - REGION
-                for k in range(i, max(i + 1, j - REGION), REGION):
-                    end = min(j, k + 2 * REGION)
-                    one, two = compare(table.slice(k, end - k), signature[k:end])
-                    left += [k + x for x in one]
-                    right += [k + x for x in two]
+            # The last region may go on in the next batch.
+            whole = len(cuts) - 1 if final else len(cuts) - 2
+            signature = np.frombuffer(b"".join(table["signature"].slice(0, cuts[whole]).to_pylist()), np.uint16).reshape(-1, SIGNATURE)
+            left, right = [], []
+            for i, j in zip(cuts[:whole], cuts[1 : whole + 1]):
+                one, two = compare(table.slice(i, j - i), signature[i:j])
+                left += [i + x for x in one]
+                right += [i + x for x in two]
             a, b = ids[np.array(left, np.int64)], ids[np.array(right, np.int64)]
             pair = pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            return table.slice(kept).to_batches(), pair
+            return table.slice(cuts[whole]).to_batches(), pair
 
         rows: list[pa.RecordBatch] = []
         for batch in batches:
@@ -158,8 +182,7 @@ def _stream_regions(members: DataFrame, compare: Callable[[pa.Table, np.ndarray]
         if rows:
             yield out(rows, True)[1]
 
-    longer_prefix = F.expr(f"substring(signature, 1 + 2 * pmod(region, {SIGNATURE // 2}))")
-    return members.repartition("region").sortWithinPartitions("region", longer_prefix, "id").mapInArrow(pairs, "a long, b long").distinct()
+    return members.repartition("region").sortWithinPartitions("region", "id").mapInArrow(pairs, "a long, b long").distinct()
 
 
 def _alike(i: int, rest: np.ndarray, n: np.ndarray, signature: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -267,12 +290,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     whole = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = whole.groupBy("set_hash").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("s"))
     sets = settle(equal.select(F.col("set_hash").alias("id"), "s.doc_id", F.col("s.n_shingles").alias("n"), "s.signature"))
-    regions = _regions(sets, similarity)
+    regions, crowded = _regions(sets, similarity)
     near = sets.select("id", "doc_id").join(regions.select("id").distinct(), "id", "left_semi")
     shingles = shingle_table(docs.join(near.select("doc_id"), "doc_id", "left_semi"), shingle_words)
     shingles = settle(shingles.groupBy("id").agg(F.max("shingles").alias("shingles")))
     first = settle(connected_components(_linked(_nearest(regions, sets, similarity), shingles, percent)))
     joined = sets.select("id", "n", "signature").join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    if crowded is not None:
+        regions = regions.unionByName(_rare_regions(crowded, shingles, percent))
     more = _bridges(regions, joined, shingles, percent)
     stars = first.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(stars.unionByName(more))
