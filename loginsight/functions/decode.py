@@ -46,13 +46,22 @@ def parsed(df: DataFrame, fields, keep: Iterable[str], source: str = "value") ->
     message once for each copy. It never copies an expression that depends on where
     it runs, so the parse stands below a condition on the partition that always holds.
     """
+    schema = T.StructType([T.StructField(wire, T.StringType() if isinstance(typ, T.TimestampType) else typ) for wire, _, typ in fields])
+    return _whole_objects(df, T.StructType([*schema, T.StructField(_END, T.LongType())]), keep, source)
+
+
+def parsed_fields(df: DataFrame, keep: Iterable[str], source: str = "value") -> DataFrame:
+    """``keep`` and all top-level fields of the message as ``_msg``, a map of variants; NULL as in :func:`parsed`."""
+    return _whole_objects(df, T.MapType(T.StringType(), T.VariantType()), keep, source)
+
+
+def _whole_objects(df: DataFrame, schema: T.DataType, keep: Iterable[str], source: str) -> DataFrame:
     text = payload_text(source)
     mark = F.xxhash64(text)
-    schema = [T.StructField(wire, T.StringType() if isinstance(typ, T.TimestampType) else typ) for wire, _, typ in fields]
     pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
-    both = F.from_json(pair, T.ArrayType(T.StructType([*schema, T.StructField(_END, T.LongType())])), {"allowSingleQuotes": "false"})
+    both = F.from_json(pair, T.ArrayType(schema), {"allowSingleQuotes": "false"})
     once = df.select(*keep, F.when((F.spark_partition_id() >= 0) & F.is_valid_utf8(text), both).alias("_both"), mark.alias("_mark"))
-    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))[_END] == F.col("_mark"))
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))[_END].cast("long") == F.col("_mark"))
     return once.select(*keep, F.when(whole, F.get("_both", F.lit(0))).alias("_msg"))
 
 

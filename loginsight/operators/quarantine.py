@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,25 @@ from loginsight.functions.decode import field, parsed
 from loginsight.schemas import TX_FIELDS
 
 
-def undecodable_messages(msgs: DataFrame) -> DataFrame:
-    """Messages failing a check, with the first failing one as ``reason``.
+def with_reason(msgs: DataFrame, fields, keep: Iterable[str]) -> DataFrame:
+    """``keep``, the decoded ``fields`` and why the message cannot be counted as ``reason``, NULL if it can.
 
-    not_object: the value is not one JSON object (empty, truncated, an array,
-    followed by other text, invalid UTF-8); no_tenant: tenant NULL; no_time: event time NULL.
+    The first failing check counts. not_object: the value is not one JSON object (empty,
+    truncated, an array, followed by other text, invalid UTF-8); no_tenant: tenant NULL;
+    no_time: event time NULL. ``fields`` must hold those two.
     """
-    keep = ["partition", "offset", "key", "value"]
-    fields = [f for f in TX_FIELDS if f[1] in ("tenant", "event_time")]
-    dec = parsed(msgs, fields, keep).select(*keep, F.col("_msg").isNull().alias("not_object"), *[field(wire, typ).alias(name) for wire, name, typ in fields])
+    keep = list(keep)
+    dec = parsed(msgs, fields, keep).select(*keep, F.col("_msg").isNull().alias("_not_object"), *[field(wire, typ).alias(name) for wire, name, typ in fields])
     reason = (
-        F.when(F.col("not_object"), F.lit("not_object"))
+        F.when(F.col("_not_object"), F.lit("not_object"))
         .when(F.col("tenant").isNull(), F.lit("no_tenant"))
         .when(F.col("event_time").isNull(), F.lit("no_time"))
     )
-    return dec.select("partition", "offset", "key", "value", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return dec.withColumn("reason", reason).drop("_not_object")
+
+
+def undecodable_messages(msgs: DataFrame) -> DataFrame:
+    """Messages that cannot be counted correctly, as they came, with the ``reason``."""
+    keep = ["partition", "offset", "key", "value"]
+    fields = [f for f in TX_FIELDS if f[1] in ("tenant", "event_time")]
+    return with_reason(msgs, fields, keep).select(*keep, "reason").where(F.col("reason").isNotNull())

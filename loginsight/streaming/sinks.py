@@ -23,8 +23,8 @@ def _files(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
-def put_once(df: DataFrame, folder: str, name: str, compression: str = "snappy") -> None:
-    """Write ``df`` as the folder ``name`` below ``folder``, unless it is there already.
+def put_once(df: DataFrame, folder: str, name: str, compression: str = "snappy", by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the folder ``name`` below ``folder``, unless it is there already; in a folder for each value of ``by``.
 
     The rows are written aside and moved into place whole, in one rename, so the
     folder never holds part of them. Readers overlook the place aside.
@@ -34,7 +34,7 @@ def put_once(df: DataFrame, folder: str, name: str, compression: str = "snappy")
     if files.exists(target):
         return
     aside = f"{folder}/_aside/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", compression).parquet(aside)
+    df.write.option("compression", compression).partitionBy(*by).parquet(aside)
     files.mkdirs(target.getParent())
     if not files.rename(_files(spark, aside)[1], target) and not files.exists(target):
         raise OSError(f"{aside} could not be moved to {target}")
