@@ -106,11 +106,19 @@ def _rarity(labelled: DataFrame) -> np.ndarray:
     return np.log((1 + total[-1]) / (1 + total[:-1])) + 1
 
 
+def _chosen(labelled: DataFrame, shares: dict[str, float], seed: int) -> DataFrame:
+    """Each text once, from every language the given share, however small it is."""
+    limits = F.create_map(*(x for lang, share in shares.items() for x in (F.lit(lang), F.lit(int(min(1.0, share) * 2**62)))))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 2)
+    return labelled.where(place < limits[F.col("lang")]).select("text", "lang").distinct()
+
+
 def fit_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 5) -> LanguageModel | None:
     """Fit on ``text`` and ``lang``; ``None`` if no row has both.
 
     Each language adds about the same number of examples, as far as it has them,
-    and about ``max_examples`` together. They are chosen by a hash of the text.
+    and about ``max_examples`` together. They are chosen by a hash of the text, and
+    a text that repeats is one example.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -119,8 +127,7 @@ def fit_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, se
     languages = sorted(counts)
     rarity = _rarity(labelled)
     quota = max(1, max_examples // len(languages))
-    part = F.create_map(*(x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, quota / counts[lang])))))
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < part[F.col("lang")] * 1_000_000)
+    chosen = _chosen(labelled, {lang: quota / counts[lang] for lang in languages}, seed)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

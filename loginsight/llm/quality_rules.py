@@ -8,7 +8,7 @@ over the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginsight.llm.storage import settle
@@ -17,14 +17,10 @@ SPACE = r"[\x20\x09-\x0D]"
 SPACES = " \t\n\x0b\x0c\r"
 #: Classes of characters that are counted; all others make a class of their own.
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": "0-9", "mark": r"""!?"'()\[\]{}/\\_=+@~^`\-""", "stop": ".,;:", "symbol": "#*$%&|<>"}
-#: The most common words of each language; all other words make one more class.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it with as was on be by are this from an".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
-    "fr": "de la le et les des en un du une que est pour qui dans par sur au pas plus".split(),
-    "es": "de la que el en y a los se del las un por con una su para es al lo".split(),
-}
+#: So many of the most common words of each language are counted one by one; all other words make one more class.
 N_COMMON = 20
+#: A word of fewer documents says nothing about its language.
+MIN_WORD_DOCS = 10
 #: A histogram of fewer characters or words says too little.
 MIN_CHARS, MIN_WORDS = 200, 50
 #: The distance, from 0 to 1, from which on a document's characters are rejected.
@@ -39,21 +35,44 @@ def _count_class(members: str) -> Column:
     return F.regexp_count("_text", F.lit(f"[{members}]"))
 
 
+def _with_words(docs: DataFrame) -> DataFrame:
+    docs = docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit(""))).withColumn("_trimmed", F.btrim("_text", F.lit(SPACES)))
+    return docs.withColumn("_words", F.when(F.col("_trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("_trimmed", f"{SPACE}+")))
+
+
+def common_words(docs: DataFrame) -> DataFrame:
+    """The words found in most documents of each language (``_common``), the most common first.
+
+    Counts are added up in each task before they are shuffled by word, so a language that
+    holds most documents needs no task of its own.
+    """
+    found = _with_words(docs.select("text", "lang")).select("lang", F.explode(F.array_distinct("_words")).alias("word"))
+    ranked = found.groupBy("lang", "word").count().where(F.col("count") >= MIN_WORD_DOCS).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    )
+    listed = ranked.where(F.col("rank") <= N_COMMON).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("w"))
+    return listed.select("lang", F.col("w.word").alias("_common"))
+
+
+def _join_language(docs: DataFrame, languages: DataFrame) -> DataFrame:
+    """``docs`` with the columns of its language's row, if there is one."""
+    languages = languages.withColumnRenamed("lang", "_lang")
+    if languages.count() <= MAX_BROADCAST_LANGUAGES:
+        languages = F.broadcast(languages)
+    return docs.join(languages, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
+
+
 def _with_histograms(docs: DataFrame) -> DataFrame:
     """Add the text's words and the shares of character classes (``_c0`` ...) and common words (``_w0`` ...)."""
-    common = F.create_map(*(x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), F.array(*map(F.lit, words)))))
-    every = sorted({w for words in COMMON_WORDS.values() for w in words})
-    docs = docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit(""))).withColumn("_trimmed", F.btrim("_text", F.lit(SPACES)))
-    docs = docs.withColumn("_words", F.when(F.col("_trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("_trimmed", f"{SPACE}+")))
+    docs = _with_words(docs).withColumn("_common", F.coalesce("_common", F.array().cast("array<string>")))
     docs = docs.withColumns({
-        "_hits": F.filter("_words", lambda w: w.isin(every)), "_common": common[F.col("lang")],
-        "_chars": F.char_length("_text"), **{f"_n_{name}": _count_class(members) for name, members in CHARACTER_CLASSES.items()},
+        "_hits": F.filter("_words", lambda w: F.array_contains("_common", w)), "_chars": F.char_length("_text"), **{f"_n_{name}": _count_class(members) for name, members in CHARACTER_CLASSES.items()},
     })
     docs = docs.withColumn("_found", F.transform("_common", lambda c: F.size("_hits") - F.size(F.array_remove("_hits", c))))
     counted = [F.col(f"_n_{name}") for name in CHARACTER_CLASSES]
     rest = F.col("_chars") - sum(counted[1:], counted[0])
     shares = {f"_c{k}": F.when(F.col("_chars") >= MIN_CHARS, n / F.col("_chars")) for k, n in enumerate([*counted, rest])}
-    found = [F.get("_found", F.lit(k)) for k in range(N_COMMON)]
+    found = [F.coalesce(F.get("_found", F.lit(k)), F.lit(0)) for k in range(N_COMMON)]
     other = F.size("_words") - sum(found[1:], found[0])
     return docs.withColumns(shares | {f"_w{k}": F.when(F.size("_words") >= MIN_WORDS, n / F.size("_words")) for k, n in enumerate([*found, other])})
 
@@ -115,7 +134,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with the counts of :func:`quality_rules` and its histograms."""
-    out = _with_repeats(_with_histograms(docs))
+    out = _with_repeats(_with_histograms(_join_language(docs, settle(common_words(docs)))))
     out = out.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     return out.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.char_length(F.array_join("_words", "")).cast("long"), "n_symbols": F.col("_n_symbol").cast("long"),
@@ -125,10 +144,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def judged(counts: DataFrame, references: DataFrame) -> DataFrame:
     """Add distances and verdicts to a measured table."""
-    references = references.withColumnRenamed("lang", "_lang")
-    if references.count() <= MAX_BROADCAST_LANGUAGES:
-        references = F.broadcast(references)
-    out = counts.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    out = _join_language(counts, references)
     out = out.withColumns({"character_distance": _distance(CHARACTER_SHARES), "word_distance": _distance(WORD_SHARES)})
     out = out.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     strange_words = (F.col("word_distance") > 0) & (F.col("word_distance") > MAX_WORD_SHARE * _distance_without_common_words())
@@ -146,9 +162,9 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     ``word_distance``.
 
     A null or empty text has no words and fails. A distance is null, and rejects
-    nothing, where the text is too short for a histogram or the language has no
-    list of common words. Documents without a language are compared with each
-    other. Repeated rows are judged alike. An empty table gives an empty result.
+    nothing, where the text is too short for a histogram. The word distance is 0 in
+    a language whose documents have no word in common often enough. Documents
+    without a language are compared with each other. Repeated rows are judged alike. An empty table gives an empty result.
     """
     return _verdicts(docs).drop("row_key", "lang")
 
@@ -165,7 +181,11 @@ def _row_key() -> Column:
 
 
 def passing(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep; all columns stay."""
+    """The rows of ``docs`` that the rules keep; all columns stay.
+
+    Rows with a null or empty text go. Repeated rows stay or go together. An empty
+    table gives an empty result.
+    """
     failed = _verdicts(docs).where("NOT kept").select(F.col("row_key").alias("_failed_key"), F.col("doc_id").alias("_failed_id")).distinct()
     same = (F.xxhash64(docs["text"], docs["lang"]) == F.col("_failed_key")) & docs["doc_id"].eqNullSafe(F.col("_failed_id"))
     return docs.join(failed, same, "left_anti")

@@ -87,6 +87,10 @@ def load_map(spark: SparkSession, folder: str, version: int) -> list[int]:
     return [r["shard"] for r in rows]
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    return spark.read.parquet(folder).agg(F.max("version")).first()[0]
+
+
 def slot_totals(records: DataFrame, slots: int = SLOTS) -> tuple[list[int], list[int]]:
     """Bytes and rows of every slot of a table with ``virtual_slot`` and ``size``."""
     size, rows = [0] * slots, [0] * slots
@@ -122,9 +126,38 @@ def shard_positions(docs: DataFrame, shards: int = 40, folder: str | None = None
     )
 
 
-def with_shard(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """``docs`` with ``shard`` and ``virtual_slot`` in place of columns so named; sizes near equal."""
-    sized = docs.select(record_size().alias("size"), virtual_slot().alias("virtual_slot"))
-    shard_of = balanced_map(slot_totals(sized)[0], shards)
+def rebalance(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.02) -> int:
+    """Edit the newest map in ``folder`` for what ``docs`` weigh now or for another number of shards.
+
+    The edited map becomes the next version, whose number is returned. Few slots
+    move, and an empty table moves none but those of shards that are gone.
+    """
+    spark = docs.sparkSession
+    version = latest_version(spark, folder)
+    old = load_map(spark, folder, version)
+    weights, _ = slot_totals(_sized(docs), len(old))
+    store_map(spark, folder, version + 1, rebalanced_map(old, weights, shards, tolerance))
+    return version + 1
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.select(record_size().alias("size"), virtual_slot().alias("virtual_slot"))
+
+
+def by_map(docs: DataFrame, folder: str, version: int) -> DataFrame:
+    """``docs`` with ``shard`` and ``virtual_slot`` by a stored map, in place of columns so named."""
+    shard_of = load_map(docs.sparkSession, folder, version)
     kept = [docs[c] for c in docs.columns if c.lower() not in ("shard", "virtual_slot")]
     return docs.select(*kept, _lookup(shard_of, virtual_slot()).cast("int").alias("shard"), virtual_slot().alias("virtual_slot"))
+
+
+def with_shard(docs: DataFrame, shards: int = 40, folder: str | None = None) -> DataFrame:
+    """``docs`` with ``shard`` and ``virtual_slot`` in place of columns so named; sizes near equal.
+
+    The map is stored as version 1 in ``folder``, by default a new one below the
+    shared folder; :func:`rebalance` edits it later. A row without an id goes by its
+    text, and rows with equal ids share a shard. An empty table gives an empty result.
+    """
+    folder = folder or new_work_dir(docs.sparkSession, "slot-map")
+    store_map(docs.sparkSession, folder, 1, balanced_map(slot_totals(_sized(docs))[0], shards))
+    return by_map(docs, folder, 1)

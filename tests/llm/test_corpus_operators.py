@@ -158,6 +158,18 @@ def test_texts_without_common_words_are_rejected(spark):
     assert kept == set(range(50))
 
 
+def test_common_words_of_any_language_come_from_the_corpus(spark):
+    # A made-up language, and a few texts of one that is too rare to judge.
+    rng = random.Random(4)
+    common = "ve na ko mi ra tu sel dom pri".split()
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    text = lambda share: " ".join(rng.choice(common) if rng.random() < share else word() for _ in range(200)) + "."
+    rows = [(i, text(0.3), "xx") for i in range(60)] + [(90, text(0), "xx")] + [(100 + i, text(0), "yy") for i in range(3)] + [(200, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang: set(r._common) for r in quality_rules.common_words(frame).collect()} == {"xx": set(common)}
+    assert {r.doc_id for r in quality_rules.quality_rules(frame).where("NOT kept").collect()} == {90, 200}
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, docs, empty):
     rng = random.Random(9)
     item = sentence(rng, 40).split()
@@ -208,6 +220,21 @@ def test_growing_moves_few_slots():
     assert load.max() < 1.05 * load.mean() and load.min() > 0.9 * load.mean()
 
 
+def test_a_stored_map_is_edited_for_more_documents_and_shards(spark, tmp_path):
+    folder = str(tmp_path / "map")
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit(9).alias("Shard"))
+    first = shards.with_shard(rows, 4, folder)
+    grown = rows.unionByName(rows.withColumn("doc_id", F.col("doc_id") + 20_000))
+    assert shards.rebalance(grown, folder, 5) == 2 == shards.latest_version(spark, folder)
+    second = shards.by_map(grown, folder, 2)
+    sizes = {r["shard"]: r["count"] for r in second.groupBy("shard").count().collect()}
+    assert set(sizes) == set(range(5)) and max(sizes.values()) < 1.05 * min(sizes.values())
+    moved = first.select("doc_id", F.col("shard").alias("old")).join(second, "doc_id").where("shard <> old")
+    assert moved.where("shard <> 4").count() < 400 and moved.count() < 20_000 / 4
+    assert first.columns == ["doc_id", "text", "shard", "virtual_slot"]
+    assert shards.load_map(spark, folder, 1) != shards.load_map(spark, folder, 2)
+
+
 def test_surrogates_keep_identity_and_format(spark, empty):
     # Made-up personal data.
     rows = [(1, "Mrs. Anna Smith, a.smith@mail.example.com, +1 (017) 555-7713"), (2, "To Mrs Anna Smith: 10.20.30.40 or 4845168114407329."), (3, None), (4, "Nothing here in 2024.")]
@@ -251,6 +278,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     assert language_id.identify_languages(frame, None).where("lang_pred = 'und'").count() == 300
 
 
+def test_examples_of_a_language_stay_near_their_share(spark):
+    texts = spark.range(200_000).select(F.concat(F.lit("text "), "id").alias("text"), F.lit("x").alias("lang"))
+    copies = spark.range(50_000).select(F.lit("a copy").alias("text"), F.lit("y").alias("lang"))
+    both = texts.unionByName(copies)
+    assert 120 < language_id._chosen(both, {"x": 1e-3, "y": 1.0}, 5).count() < 290
+    assert language_id._chosen(both, {"x": 1e-12, "y": 1e-12}, 5).count() == 0
+
+
 def test_grades_rise_with_the_ratings(spark, empty):
     rng = random.Random(5)
     marks = {0: "awful poor", 1: "plain", 2: "fine"}
