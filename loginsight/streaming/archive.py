@@ -15,6 +15,9 @@ _BATCH = T.StructField("batch_id", T.LongType())
 LOGINS = T.StructType([T.StructField("day", T.DateType()), *_PLACE, *(T.StructField(name, typ) for _, name, typ in TX_FIELDS), _BATCH])
 UNUSABLE = T.StructType([*_PLACE, T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("reason", T.StringType()), _BATCH])
 
+# Logins of a batch that one task compares, about 50 MB.
+LOGINS_PER_TASK = 250_000
+
 
 class LoginArchive:
     """Sink for micro-batches of topic messages: a table of logins by day, and one of unusable messages.
@@ -23,13 +26,18 @@ class LoginArchive:
     Messages without an id all stay. A batch is compared with the ids archived
     before it; as ids rise with time, Parquet statistics leave few files to read. A
     replayed batch changes nothing.
+
+    Between its steps a batch keeps the decoded columns of its messages, and keys and
+    values only of unusable ones: payloads are many times larger than what is read from
+    them. Copies of a login meet in as many tasks as the size of the batch asks for.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, msgs: DataFrame, batch_id: int) -> None:
-        read = with_reason(msgs, TX_FIELDS, ["timestamp", "partition", "offset", "key", "value"]).persist()
+        read = with_reason(msgs, TX_FIELDS, ["timestamp", "partition", "offset", "key", "value"])
+        read = read.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")}).persist()
         try:
             unusable = read.where("reason IS NOT NULL").select("partition", "offset", "key", "value", "reason")
             put_once(unusable, f"{self.path}/unusable", f"batch_id={batch_id}")
@@ -41,9 +49,10 @@ class LoginArchive:
 
     def _first_copies(self, usable: DataFrame, batch_id: int) -> DataFrame:
         named = usable.where("id IS NOT NULL")
-        first = named.groupBy("id").agg(F.min(F.struct("timestamp", "partition", "offset", *[c for c in TX_COLUMNS if c != "id"])).alias("m"))
+        low, high, count = named.agg(F.min("id"), F.max("id"), F.count("id")).first()
+        tasks = max(int(usable.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // LOGINS_PER_TASK))
+        first = named.repartition(tasks, "id").groupBy("id").agg(F.min(F.struct("timestamp", "partition", "offset", *[c for c in TX_COLUMNS if c != "id"])).alias("m"))
         first = first.select("id", "m.*")
-        low, high = named.agg(F.min("id"), F.max("id")).first()
         if batch_id and low is not None:
             before = self._table(usable.sparkSession, "logins", LOGINS).where(F.col("batch_id") < batch_id).where(F.col("id").between(low, high))
             first = first.join(before.select("id"), "id", "left_anti")

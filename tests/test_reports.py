@@ -4,6 +4,8 @@ import datetime as dt
 import glob
 import json
 import os
+import random
+import string
 from collections import Counter
 
 import duckdb
@@ -16,6 +18,7 @@ from loginsight.plans import batch, forecasts, reports
 from loginsight.plans.streams import run_stream
 from loginsight.sources.topic import stream_topic
 from loginsight.streaming.archive import LoginArchive
+from loginsight.streaming.sinks import put_once
 
 MEAN = DEFAULTS.with_(model="mean")
 MIDNIGHT = dt.datetime(2024, 12, 1)
@@ -66,6 +69,25 @@ def test_archive_grows_by_new_logins_only(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in files._jdf.queryExecution().toString()
 
 
+def test_archive_keeps_no_payloads_between_steps(spark, tmp_path, monkeypatch):
+    # Random letters, made up for the test, that no compression makes small.
+    letters = random.Random(4)
+    more = ["".join(letters.choices(string.ascii_letters, k=20_000)) for _ in range(50)]
+    kept = []
+
+    def put(df, folder, name, **how):
+        put_once(df, folder, name, **how)
+        kept.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    monkeypatch.setattr("loginsight.streaming.archive.put_once", put)
+    before = sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    archive = LoginArchive(str(tmp_path / "archive"))
+    archive(messages_df(spark, [login(k, 1, Response=text) for k, text in enumerate(more)] + ["[1]"]), 0)
+    assert 0 < max(kept) - before < 100_000
+    assert archive.logins(spark).count() == 50
+    assert [bytes(r.value) for r in archive.unusable(spark).collect()] == [b"[1]"]
+
+
 def test_fields_with_repeated_names_and_nested_values(spark, data_dir, tmp_path):
     values = ['{"a": 1, "a": 2, "b": {"c": 1, "c": 2}}', '{"a": "1", "b": null, "e": [1]}', '{"a": 1.5e3, "b": true}', '{"a": 1} x', None]
     messages_df(spark, values).write.parquet(str(tmp_path / "login_messages.parquet"))
