@@ -2,10 +2,12 @@
 
 import datetime as dt
 import glob
+import itertools
 import json
 import os
 import random
 import string
+import threading
 from collections import Counter
 
 import duckdb
@@ -126,3 +128,19 @@ def test_dashboard_has_every_login_and_forecast(spark, data_dir):
         assert [k for k, r in enumerate(points) if r.predicted is None] == list(range(min(2, len(points))))
         missing = {0, len(points) - 1} if len(points) > 2 else set(range(len(points)))
         assert {k for k, r in enumerate(points) if r.corrected is None} == missing
+
+
+def test_blocks_are_forecast_side_by_side(spark, monkeypatch):
+    counted = spark.createDataFrame([("a", MIDNIGHT + dt.timedelta(days=k), k) for k in range(4)], "tenant string, bucket timestamp, n bigint")
+    monkeypatch.setattr(reports, "counts", lambda *_: counted)
+    put_once, calls, together = reports.put_once, itertools.count(), threading.Barrier(2, timeout=30)
+
+    def put(*args):
+        # The first two blocks wait for each other.
+        if next(calls) < 2:
+            together.wait()
+        put_once(*args)
+
+    monkeypatch.setattr(reports, "put_once", put)
+    found = reports.forecast_backfill_blocks_job(spark, "", MEAN, cutoff="2000-01-01 00:00:00", block_days=1)
+    assert found.count() == 2 * (3 * 96 + 1 - 2)
