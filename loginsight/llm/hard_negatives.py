op12_hard_negatives: leave out scores that can no longer be among the best

Symptom: The search for hard negatives spent most of its CPU time in Python, and that part grows with anchors times rows.
Evidence: For each slice of 512 rows the scores of all anchors were copied and partitioned five times, once for each positive. This took 5.7 of 6.2 CPU seconds of that pass over 51,282 vectors; the matrix products took 0.5.
Fix: Once a positive has its negatives in a task, later slices only pass on scores that reach the least of them, and only these are sorted. The limits of each positive are worked out once and not for each slice.
Effect: at 0.6 GB of input CPU 354 -> 270 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2675 -> 1418 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 359 -> 304 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -48,11 +48,18 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.
 
 
 def _best(score: np.ndarray, allowed: np.ndarray, ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``n`` highest allowed scores of each line, smaller ids first among equals: line, score and id.
+    """The ``n`` highest allowed scores of each line, smaller ids first among equals: line, score and id, in order of line.
 
     ``ids`` rise, so a score and a column make one number that sorts like score and id.
+    Where few scores are allowed, only these are sorted.
     """
     width = score.shape[1]
+    if np.count_nonzero(allowed) <= 4 * n * len(score):
+        line, at = np.nonzero(allowed)
+        value = score[line, at]
+        order = np.lexsort((-value, line))
+        order = order[np.arange(len(line)) - np.searchsorted(line, line) < n]
+        return line[order], value[order], ids[at[order]]
     key = np.where(allowed, score * width + np.arange(width - 1, -1, -1), _LEAST)
     if width > n:
         key = np.partition(key, width - n, axis=1)[:, width - n :]
@@ -61,6 +68,12 @@ def _best(score: np.ndarray, allowed: np.ndarray, ids: np.ndarray, n: int) -> tu
     return line, key // width, ids[width - 1 - key % width]
 
 
+def _raise_floor(floor: np.ndarray, line: np.ndarray, score: np.ndarray, n: int) -> None:
+    """Raise the floor of each line that has got ``n`` scores to the least of these; none below it can still count."""
+    full = np.flatnonzero(np.bincount(line, minlength=len(floor)) == n)
+    floor[full] = score[np.searchsorted(line, full)[:, None] + np.arange(n)].min(axis=1)
+
+
 class _Running:
     """The best pairs so far of every group, pruned now and then."""
 
@@ -150,7 +163,7 @@ def _of_block(rows: DataFrame, block: DataFrame, positives: int, negatives: int,
     for batch in block.toArrow().combine_chunks().to_batches():
         size = batch["vector"].value_lengths().to_numpy(zero_copy_only=False)
         for length in np.unique(size):
-            part = batch.filter(pa.array(size == length))
+            part = batch.filter(pa.array(size == length)).sort_by("id")
             anchors[int(length)] = part["id"].to_numpy(), part["label"].to_numpy(), part["vector"].flatten().to_numpy().reshape(part.num_rows, int(length))
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,25 +186,31 @@ def _of_block(rows: DataFrame, block: DataFrame, positives: int, negatives: int,
     order = np.lexsort((-bar, owner))
     owner, bar = owner[order], bar[order]
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    windows = {}
+    for length, (anchor, _, _) in anchors.items():
+        own = np.flatnonzero(np.isin(owner, anchor))
+        at = np.searchsorted(anchor, owner[own]), place[own]
+        number, least, most = (np.full((len(anchor), positives), x) for x in (-1, np.iinfo(np.int64).max, _LEAST))
+        number[at], least[at], most[at] = own, -(-lower * bar[own] // 100), upper * bar[own] // 100
+        windows[length] = number, least, most
 
     def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = _Running(negatives)
+        best, floors = _Running(negatives), {length: least.copy() for length, (_, least, _) in windows.items()}
         for batch in batches:
             for ids, labels, vectors in _slices(batch):
-                anchor, label, matrix = anchors.get(vectors.shape[1], (np.zeros(0, np.int64),) * 3)
-                if not len(anchor):
+                length = vectors.shape[1]
+                if length not in anchors:
                     continue
-                score = (matrix @ vectors.T).astype(np.int64)
-                other = label[:, None] != labels
-                order = np.argsort(anchor)
-                for k in range(positives):
-                    own = np.flatnonzero((place == k) & np.isin(owner, anchor))
-                    line_of = order[np.searchsorted(anchor, owner[own], sorter=order)]
-                    scores, limit = score[line_of], bar[own][:, None]
-                    line, value, found = _best(scores, other[line_of] & (lower * limit <= 100 * scores) & (100 * scores <= upper * limit), ids, negatives)
-                    best.add(own[line], value, found)
+                _, label, matrix = anchors[length]
+                number, _, most = windows[length]
+                score, other = (matrix @ vectors.T).astype(np.int64), label[:, None] != labels
+                for k, floor in enumerate(floors[length].T):
+                    line, value, found = _best(score, other & (floor[:, None] <= score) & (score <= most[:, k, None]), ids, negatives)
+                    best.add(number[line, k], value, found)
+                    _raise_floor(floor, line, value, negatives)
         group, score, ids = best.best()
-        pairs = np.unique(np.stack([owner[group], score, ids]), axis=1)
+        pairs = np.stack([owner[group], score, ids])[:, np.lexsort((ids, score, owner[group]))]
+        pairs = pairs[:, np.diff(pairs, axis=1, prepend=pairs[:, :1] - 1).any(axis=0)]
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(np.ones(pairs.shape[1], bool)), pa.array(pairs[2])], ["anchor_id", "score", "is_negative", "id"])
 
     return _windows(near.unionByName(rows.mapInArrow(below, _PAIRS)), negatives, lower, upper)

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,23 @@ def test_small_blocks_and_slices_change_nothing(spark, rows, monkeypatch):
 def test_tables_without_pairs(spark):
     assert mined(spark, []) == []
     assert mined(spark, [(3, 1, [1.0]), (4, 2, [1.0])]) == []
+
+
+def test_scores_below_those_found_are_not_looked_at_again():
+    rng = np.random.default_rng(2)
+    scores = rng.integers(0, 50, (6, 400))
+    floor, seen, handed_on = np.full(6, 10), [], []
+    for k in range(0, 400, 40):
+        part = scores[:, k : k + 40]
+        line, score, ids = H._best(part, part >= floor[:, None], np.arange(k, k + 40), 3)
+        H._raise_floor(floor, line, score, 3)
+        seen += zip(line.tolist(), (-score).tolist(), ids.tolist())
+        handed_on.append(len(line))
+    for one in range(6):
+        best = sorted((-s, i) for i, s in enumerate(scores[one].tolist()))[:3]
+        assert sorted(x[1:] for x in seen if x[0] == one)[:3] == best
+        assert floor[one] <= -best[-1][0]
+    # Without a floor every part would hand on three scores of each line.
+    assert handed_on[0] == 18 and sum(handed_on[1:]) < 9 * 18 / 2
+    line, _, _ = H._best(np.zeros((6, 40), int), np.zeros((6, 40), bool), np.arange(40), 3)
+    assert len(line) == 0
