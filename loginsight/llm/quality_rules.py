op6_quality_rules: find common words in a text with fewer comparisons

Symptom: To find a language's common words in a text, every word of the text was compared with each of the 20 common ones.
Evidence: The stage that measures texts took 328 of about 430 CPU seconds on 0.51 GB.
Fix: The common words of a language are joined once. A word that is no part of this text can't be one of them and needs no comparisons; all others are compared as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 846 -> 862 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 6528 -> 5679 s, shuffle 1.82 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 18.09 GB, longest task 110 -> 91 s, peak JVM execution memory of a task 235 -> 68 MB; with hot keys, at 0.6 GB of input CPU 445 -> 463 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -66,7 +66,7 @@ def _with_histograms(docs: DataFrame) -> DataFrame:
     """Add the text's words and the shares of character classes (``_c0`` ...) and common words (``_w0`` ...)."""
     docs = _with_words(docs).withColumn("_common", F.coalesce("_common", F.array().cast("array<string>")))
     docs = docs.withColumns({
-        "_hits": F.filter("_words", lambda w: F.array_contains("_common", w)), "_chars": F.char_length("_text"), **{f"_n_{name}": _count_class(members) for name, members in CHARACTER_CLASSES.items()},
+        "_hits": F.filter("_words", lambda w: F.contains(F.col("_common_text"), w) & F.array_contains("_common", w)), "_chars": F.char_length("_text"), **{f"_n_{name}": _count_class(members) for name, members in CHARACTER_CLASSES.items()},
     })
     docs = docs.withColumn("_found", F.transform("_common", lambda c: F.size("_hits") - F.size(F.array_remove("_hits", c))))
     counted = [F.col(f"_n_{name}") for name in CHARACTER_CLASSES]
@@ -134,7 +134,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with the counts of :func:`quality_rules` and its histograms."""
-    out = _with_repeats(_with_histograms(_join_language(docs, settle(common_words(docs)))))
+    # Most words are no part of the common ones' text, which is quicker to see than that none equals them.
+    common = settle(common_words(docs).withColumn("_common_text", F.array_join("_common", " ")))
+    out = _with_repeats(_with_histograms(_join_language(docs, common)))
     out = out.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     return out.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.char_length(F.array_join("_words", "")).cast("long"), "n_symbols": F.col("_n_symbol").cast("long"),

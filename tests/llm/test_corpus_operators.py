@@ -170,6 +170,18 @@ def test_common_words_of_any_language_come_from_the_corpus(spark):
     assert {r.doc_id for r in quality_rules.quality_rules(frame).where("NOT kept").collect()} == {90, 200}
 
 
+def test_parts_of_common_words_are_not_counted_as_common(spark):
+    # Made-up texts: "th" and "he" are parts of "the", and one language has no common word.
+    text = " ".join(["the"] * 30 + ["th", "he", "e", "of"] * 10)
+    rows = [(i, text, "en") for i in range(12)] + [(20, "the " * 60, "yy"), (21, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    share = {r.doc_id: [r[f"_w{k}"] for k in range(5)] for r in quality_rules.measured(frame).collect()}
+    assert share[0] == [10 / 70, 10 / 70, 10 / 70, 10 / 70, 30 / 70]
+    assert share[20] == [0] * 5 and share[21] == [None] * 5
+    plan = quality_rules.measured(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(_common_text" in plan
+
+
 def test_replaced_words_do_not_hide_a_benchmark_item(spark, docs, empty):
     rng = random.Random(9)
     item = sentence(rng, 40).split()
