op6_quality_rules: count words in groups before counting them one by one

Symptom: Finding the 20 most common words of each language shuffled 0.64 times the input.
Evidence: 17,352,627 counts of single words were shuffled for 256,410 documents, nearly all of them of rare words.
Fix: All words are counted in 4,096 groups by hash, then one by one in the 60 largest groups of each language. A word can't be more frequent than its group, so the counts show whether a common word could be missing; where one could, all words of the language are counted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 846 -> 862 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 6528 -> 5679 s, shuffle 1.82 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 18.09 GB, longest task 110 -> 91 s, peak JVM execution memory of a task 235 -> 68 MB; with hot keys, at 0.6 GB of input CPU 445 -> 463 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -19,6 +19,8 @@ SPACES = " \t\n\x0b\x0c\r"
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": "0-9", "mark": r"""!?"'()\[\]{}/\\_=+@~^`\-""", "stop": ".,;:", "symbol": "#*$%&|<>"}
 #: So many of the most common words of each language are counted one by one; all other words make one more class.
 N_COMMON = 20
+#: To find them, words are first counted in so many groups; only those of the largest groups are then counted one by one.
+WORD_GROUPS, LARGEST_GROUPS = 4096, 60
 #: A word of fewer documents says nothing about its language.
 MIN_WORD_DOCS = 10
 #: A histogram of fewer characters or words says too little.
@@ -40,18 +42,43 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_words", F.when(F.col("_trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("_trimmed", f"{SPACE}+")))
 
 
+def _found_words(docs: DataFrame, *more: str) -> DataFrame:
+    """Each word of each document once, with its language and its group by hash."""
+    found = _with_words(docs).select("lang", *more, F.explode(F.array_distinct("_words")).alias("word"))
+    return found.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)))
+
+
+def _most_common(found: DataFrame) -> DataFrame:
+    """The words of each language with the highest counts (``_common``), and the count of the last if the list is full (``_least``)."""
+    ranked = found.groupBy("lang", "word").count().where(F.col("count") >= MIN_WORD_DOCS).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    )
+    listed = ranked.where(F.col("rank") <= N_COMMON).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "count"))).alias("w"))
+    return listed.select("lang", F.col("w.word").alias("_common"), F.get("w", F.lit(N_COMMON - 1))["count"].alias("_least"))
+
+
 def common_words(docs: DataFrame) -> DataFrame:
     """The words found in most documents of each language (``_common``), the most common first.
 
-    Counts are added up in each task before they are shuffled by word, so a language that
+    Most words are rare, and to count each of them would shuffle about as much as the
+    text holds. So words are counted in groups first, and then one by one in the largest
+    groups only. No word is found more often than its group adds up to: if the next group is
+    smaller than the last common word's count, no common word is missing. In a
+    language where it is not, all words are counted one by one.
+
+    Counts are added up in each task before they are shuffled, so a language that
     holds most documents needs no task of its own.
     """
-    found = _with_words(docs.select("text", "lang")).select("lang", F.explode(F.array_distinct("_words")).alias("word"))
-    ranked = found.groupBy("lang", "word").count().where(F.col("count") >= MIN_WORD_DOCS).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    )
-    listed = ranked.where(F.col("rank") <= N_COMMON).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("w"))
-    return listed.select("lang", F.col("w.word").alias("_common"))
+    docs = docs.select("text", "lang")
+    sizes = _found_words(docs).groupBy("lang", "group").count().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "group")))
+    largest = F.col("rank") <= LARGEST_GROUPS
+    groups = settle(sizes.where(F.col("rank") <= LARGEST_GROUPS + 1).groupBy("lang").agg(F.collect_list(F.when(largest, F.col("group"))).alias("_groups"), F.max(F.when(~largest, F.col("count"))).alias("_next")))
+    common = settle(_most_common(_found_words(_join_language(docs, groups), "_groups").where(F.array_contains("_groups", F.col("group")))))
+    unsure = F.col("_next") >= F.greatest("_least", F.lit(MIN_WORD_DOCS))
+    flat = settle(_join_language(groups, common).select("lang", unsure.alias("_flat")).where("_flat"))
+    if not flat.isEmpty():
+        common = _join_language(common, flat).where("_flat IS NULL").drop("_flat").unionByName(_most_common(_found_words(_join_language(docs, flat).where("_flat"))))
+    return common.select("lang", "_common")
 
 
 def _join_language(docs: DataFrame, languages: DataFrame) -> DataFrame:

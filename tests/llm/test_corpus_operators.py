@@ -170,6 +170,30 @@ def test_common_words_of_any_language_come_from_the_corpus(spark):
     assert {r.doc_id for r in quality_rules.quality_rules(frame).where("NOT kept").collect()} == {90, 200}
 
 
+def test_rare_words_are_not_counted_one_by_one(spark, monkeypatch):
+    # Made-up texts: "xx" has 20 common words, in "yy" all words are equally frequent, and some texts have no language.
+    rng = random.Random(6)
+    common = [f"c{k}" for k in range(25)]
+    text = lambda: " ".join([w for w in common if rng.random() < 0.9] + [f"r{rng.randrange(5000)}" for _ in range(60)])
+    rows = [(text(), lang) for lang in ("xx", None) for _ in range(200)] + [(" ".join(f"f{k}" for k in range(100)), "yy")] * 200 + [(None, "zz")]
+    expected = {}
+    for lang in ("xx", "yy", None):
+        counts = Counter(w for t, other in rows if other == lang for w in set(t.split()))
+        expected[lang] = sorted((w for w in counts if counts[w] >= 10), key=lambda w: (-counts[w], w))[:20]
+    counted, most_common = [], quality_rules._most_common
+
+    def observed(found):
+        counted.append({(r.lang, r.word) for r in found.select("lang", "word").distinct().collect()})
+        return most_common(found)
+
+    monkeypatch.setattr(quality_rules, "_most_common", observed)
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    assert {r.lang: r._common for r in quality_rules.common_words(frame).collect()} == expected
+    largest, flat = counted
+    assert len([w for lang, w in largest if lang == "xx"]) < 500
+    assert {lang for lang, _ in flat} == {"yy"}
+
+
 def test_parts_of_common_words_are_not_counted_as_common(spark):
     # Made-up texts: "th" and "he" are parts of "the", and one language has no common word.
     text = " ".join(["the"] * 30 + ["th", "he", "e", "of"] * 10)
